@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cadence.operators.ranking import RANK_ORDER
+from cadence.operators.ranking import rank_order
 from cadence.settings import DAY_MS, SessionSettings
 
 _SESSION = ["user_id", "start_ms", "end_ms", "track_count"]
@@ -24,7 +24,7 @@ _SESSION = ["user_id", "start_ms", "end_ms", "track_count"]
 
 def _top_per(df: DataFrame, key: str, n: int) -> DataFrame:
     # row_number() <= n over a partition: Spark limits each partition before the shuffle.
-    w = Window.partitionBy(key).orderBy(*RANK_ORDER)
+    w = Window.partitionBy(key).orderBy(*rank_order())
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
 
 
@@ -66,7 +66,7 @@ def daily_boards(sessions: DataFrame, span: DataFrame, settings: SessionSettings
         .select("t", "level", F.expr("((t + 1) >> (level + 1)) << 1").alias("idx"))
     )
     pooled = covers.join(candidates, ["level", "idx"], "inner")
-    per_day = Window.partitionBy("t").orderBy(*RANK_ORDER)
+    per_day = Window.partitionBy("t").orderBy(*rank_order())
     ranked = pooled.withColumn("rank", F.row_number().over(per_day)).where(F.col("rank") <= n)
     return ranked.select(
         F.date_from_unix_date((F.col("t") + F.lit(first_day)).cast("int")).alias("day"),

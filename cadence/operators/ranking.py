@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cadence.schemas import RANKED_COLUMNS
 
-RANK_ORDER = [F.desc("track_count"), F.asc("end_ms"), F.asc("user_id"), F.asc("start_ms")]
+
+def rank_order() -> list[Column]:
+    """Sort keys of the ranking: most plays first, then earliest end, user, start."""
+    return [F.desc("track_count"), F.asc("end_ms"), F.asc("user_id"), F.asc("start_ms")]
+
+
 TIE_RULES = ("keep", "collapse")
 
 
@@ -52,9 +57,9 @@ def top_sessions(sessions: DataFrame, n: int = 50, ties: str = "keep") -> DataFr
     pool = first_per_count(sessions) if ties == "collapse" else sessions
     if n == 0:
         return pool.limit(0).select(F.lit(0).alias("rank"), *pool.columns)
-    leaders = pool.orderBy(*RANK_ORDER).limit(n)
+    leaders = pool.orderBy(*rank_order()).limit(n)
     # At most n rows remain, so numbering them in one partition is bounded.
-    ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*RANK_ORDER)))
+    ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())))
     extra = [c for c in sessions.columns if c not in RANKED_COLUMNS] if ties == "keep" else []
     return ranked.select(*RANKED_COLUMNS, *extra)
 
