@@ -9,27 +9,24 @@ instant. Nothing is trimmed.
 
 from pyspark.sql import Column, functions as F
 
-# Shape of an accepted time text; groups: minute-precision date-time, seconds,
-# fraction digits, offset.
-PLAY_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}:\d{2})(?:\[[A-Za-z][A-Za-z0-9~/._+-]*\])?$"
-)
-_STRICT_LAYOUT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# A trailing zone region such as [Europe/Berlin]; it is dropped before parsing.
+REGION_SUFFIX = r"\[[A-Za-z][A-Za-z0-9~/._+-]*\]$"
+# Strict layout with optional seconds and a 1-9 digit fraction; XXX reads Z or +hh:mm.
+PLAY_TIME_LAYOUT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def parse_play_time(text: Column) -> Column:
-    """Epoch milliseconds (UTC) of an ISO-8601 play time, or null when it does not parse."""
-    minute = F.regexp_extract(text, PLAY_TIME_PATTERN, 1)
-    seconds = F.regexp_extract(text, PLAY_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, PLAY_TIME_PATTERN, 3)
-    offset = F.regexp_extract(text, PLAY_TIME_PATTERN, 4)
-    whole = F.concat(minute, F.lit(":"), F.when(seconds == "", F.lit("00")).otherwise(seconds), offset)
-    # The strict parser rejects impossible dates such as February 30 or hour 24.
-    instant = F.try_to_timestamp(whole, F.lit(_STRICT_LAYOUT))
-    millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("bigint")
-    return F.when(text.rlike(PLAY_TIME_PATTERN), F.unix_millis(instant) + millis)
+    """Epoch milliseconds (UTC) of an ISO-8601 play time, or null when it does not parse.
+
+    One strict pattern parse: it rejects impossible dates (February 30, hour 24),
+    offsets without a colon, missing offsets and trailing text. The pattern reader
+    ignores case, so the ``T`` separator and the ``Z`` offset are checked separately.
+    """
+    bare = F.when(text.endswith("]"), F.regexp_replace(text, REGION_SUFFIX, "")).otherwise(text)
+    instant = F.try_to_timestamp(bare, F.lit(PLAY_TIME_LAYOUT))
+    exact_case = (F.substring(bare, 11, 1) == "T") & ~bare.endswith("z")
+    return F.when(exact_case, F.unix_millis(instant))
 
 
 def utc_wall_clock(ts_ms: Column) -> Column:
