@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cadence.operators.ranking import rank_order
 from cadence.settings import DAY_MS, SessionSettings
+from cadence.sources.tables import checkpointed
 
 _SESSION = ["user_id", "start_ms", "end_ms", "track_count"]
 
@@ -47,7 +48,8 @@ def daily_boards(sessions: DataFrame, span: DataFrame, settings: SessionSettings
     closed = (sessions.select(*_SESSION, (closing - F.lit(first_day)).alias("idx"))
               .where(F.col("idx") < n_days))
 
-    block = _top_per(closed, "idx", n)
+    # Each day's own top N: at most N rows per day, read by every level below.
+    block = checkpointed(_top_per(closed, "idx", n))
     blocks = [block.withColumn("level", F.lit(0))]
     for level in range(1, levels):
         block = _top_per(block.withColumn("idx", F.shiftright("idx", 1)), "idx", n)

@@ -58,16 +58,20 @@ def batch_watermarks(plays: DataFrame, grace_ms: int) -> DataFrame:
         "batch",
         (F.max("batch_max").over(before) - F.lit(grace_ms)).alias("wm_start"),
         (F.max("batch_max").over(upto) - F.lit(grace_ms)).alias("wm_end"),
+        (F.max("batch_max").over(Window.partitionBy()) - F.lit(grace_ms)).alias("final_wm"),
     )
 
 
-def late_plays(plays: DataFrame, settings: SessionSettings) -> DataFrame:
-    """Plays with ``late`` set when the sessionizer drops them, and the batch watermarks.
+def late_plays(plays: DataFrame, settings: SessionSettings, marks: DataFrame | None = None) -> DataFrame:
+    """Plays with ``late`` set when the sessionizer drops them, with the watermark at the
+    start of their batch and the final watermark (``wm_start``, ``final_wm``).
 
-    ``plays`` has user_id, ts_ms and batch (plus any other columns, kept).
+    ``plays`` has user_id, ts_ms and batch (plus any other columns, kept). The batch
+    table has one row per hour, so the join broadcasts it once it is measured small.
     """
-    marks = batch_watermarks(plays, settings.grace_ms)
-    joined = plays.join(marks.select("batch", "wm_start"), "batch", "inner")
+    if marks is None:
+        marks = batch_watermarks(plays, settings.grace_ms)
+    joined = plays.join(marks.select("batch", "wm_start", "final_wm"), "batch", "inner")
     late = F.coalesce(F.col("ts_ms") + F.lit(settings.gap_ms) <= F.col("wm_start"), F.lit(False))
     return joined.withColumn("late", late)
 
@@ -107,13 +111,14 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     ``plays`` has user_id, ts_ms and batch; only valid plays (user set, ts >= 0).
     """
     gap = settings.gap_ms
-    marked = late_plays(plays, settings)
     marks = batch_watermarks(plays, settings.grace_ms)
-    kept = marked.where(~F.col("late"))
+    kept = late_plays(plays, settings, marks).where(~F.col("late"))
 
     points = kept.groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.min("batch").alias("first_batch"))
-    points = _closing_batch(points, marks, gap).select("user_id", "ts_ms", "n", "first_batch", "close_batch")
+                                                  F.min("batch").alias("first_batch"),
+                                                  F.max("final_wm").alias("final_wm"))
+    points = _closing_batch(points, marks, gap).select("user_id", "ts_ms", "n", "first_batch", "close_batch",
+                                                       "final_wm")
     points = points.withColumn("tick", tick_of(F.col("ts_ms"), gap))
 
     # Each point joins its own tick's group, and, as a neighbour copy, the groups of the
@@ -133,7 +138,7 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     prev_boundary = F.lag("boundary_after").over(in_group)
     opens = prev_ts.isNull() | (F.col("ts_ms") - prev_ts > F.lit(gap)) | prev_boundary
     own = (with_next.withColumn("opens", opens).where(F.col("role") == "own")
-           .select("user_id", "tick", "ts_ms", "n", "opens"))
+           .select("user_id", "tick", "ts_ms", "n", "opens", "final_wm"))
 
     # Stitch runs across ticks: a point belongs to the session opened by the last
     # opening point at or before it; carry the last opener of earlier ticks forward.
@@ -146,10 +151,8 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     labelled = own.join(carry, ["user_id", "tick"], "inner").withColumn(
         "start_ms", F.coalesce(F.col("local_start"), F.col("carry_in")))
     sessions = labelled.groupBy("user_id", "start_ms").agg(
-        F.max("ts_ms").alias("end_ms"), F.sum("n").cast("bigint").alias("track_count"))
-
-    final_wm = marks.agg(F.max("wm_end")).first()[0]
-    if final_wm is None:
-        return sessions.limit(0).select("user_id", "start_ms", "end_ms", "track_count")
-    return sessions.where(F.col("end_ms") + F.lit(gap) <= F.lit(final_wm)).select(
+        F.max("ts_ms").alias("end_ms"), F.sum("n").cast("bigint").alias("track_count"),
+        F.max("final_wm").alias("final_wm"))
+    # Sessions still open after the last batch are never emitted.
+    return sessions.where(F.col("end_ms") + F.lit(gap) <= F.col("final_wm")).select(
         "user_id", "start_ms", "end_ms", "track_count")

@@ -15,11 +15,16 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once. Copies are equal in every column, so any one is kept.
-
-    A hash aggregate on the message id; copies collapse map-side before the shuffle.
+    """Each message once.
+
+    Rows sharing (topic, partition, offset) are re-deliveries equal in every column, so
+    dropping whole-row duplicates keeps each message exactly once. Grouping on the whole
+    row is a hash aggregate with no payload buffers: copies collapse map-side before the
+    shuffle, and a message copied a billion times still costs one row per map task.
+    (Deduplicating on the id alone would carry the binary payload through ``first()``
+    buffers, which forces a sort-based aggregate.)
     """
-    return messages.dropDuplicates(MESSAGE_ID)
+    return messages.dropDuplicates()
 
 
 def decoded_messages(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:

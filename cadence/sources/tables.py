@@ -39,3 +39,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     return f"{work_root(spark)}/cadence/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Used for small intermediate tables that several later steps read, so that they are
+    computed once and survive the loss of the executors that computed them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+    return df.checkpoint(eager=True)
