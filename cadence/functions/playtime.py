@@ -9,11 +9,12 @@ instant. Nothing is trimmed.
 
 from pyspark.sql import Column, functions as F
 
+from cadence.settings import DAY_MS
+
 # A trailing zone region such as [Europe/Berlin]; it is dropped before parsing.
 REGION_SUFFIX = r"\[[A-Za-z][A-Za-z0-9~/._+-]*\]$"
 # Strict layout with optional seconds and a 1-9 digit fraction; XXX reads Z or +hh:mm.
 PLAY_TIME_LAYOUT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def parse_play_time(text: Column) -> Column:
@@ -29,23 +30,31 @@ def parse_play_time(text: Column) -> Column:
     return F.when(exact_case, F.unix_millis(instant))
 
 
-def utc_wall_clock(ts_ms: Column) -> Column:
-    """The UTC wall-clock time of epoch milliseconds, as TIMESTAMP_NTZ.
-
-    Independent of the session time zone, unlike formatting a TIMESTAMP.
-    """
-    return F.timestamp_add("MILLISECOND", ts_ms, F.expr(_EPOCH_NTZ))
+def _two(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
 
 
 def format_play_time(ts_ms: Column) -> Column:
     """UTC ISO-8601 text: minutes only on a whole minute, seconds on a whole second,
-    else three fraction digits; always ending in ``Z``."""
-    wall = utc_wall_clock(ts_ms)
+    else three fraction digits; always ending in ``Z``.
+
+    Built from integer arithmetic on the epoch milliseconds, so the session time zone
+    (and its daylight-saving gaps) cannot shift the text.
+    """
+    day = F.floor(ts_ms / F.lit(DAY_MS)).cast("int")
+    of_day = F.pmod(ts_ms, F.lit(DAY_MS))
+    hours = (of_day / F.lit(3_600_000)).cast("int")
+    minutes = (F.pmod(of_day, F.lit(3_600_000)) / F.lit(60_000)).cast("int")
+    seconds = (F.pmod(of_day, F.lit(60_000)) / F.lit(1_000)).cast("int")
+    millis = F.pmod(of_day, F.lit(1_000))
+    minute_text = F.concat(F.date_format(F.date_from_unix_date(day), "yyyy-MM-dd"), F.lit("T"),
+                           _two(hours), F.lit(":"), _two(minutes))
     return (
         F.when(ts_ms.isNull(), F.lit(None).cast("string"))
-        .when(F.pmod(ts_ms, F.lit(60_000)) == 0, F.date_format(wall, "yyyy-MM-dd'T'HH:mm'Z'"))
-        .when(F.pmod(ts_ms, F.lit(1_000)) == 0, F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-        .otherwise(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+        .when(F.pmod(ts_ms, F.lit(60_000)) == 0, F.concat(minute_text, F.lit("Z")))
+        .when(millis == 0, F.concat(minute_text, F.lit(":"), _two(seconds), F.lit("Z")))
+        .otherwise(F.concat(minute_text, F.lit(":"), _two(seconds), F.lit("."),
+                            F.lpad(millis.cast("string"), 3, "0"), F.lit("Z")))
     )
 
 

@@ -141,3 +141,19 @@ def test_settings_validate():
         LogFormat(n_columns=5)
     with pytest.raises(ValueError):
         duration_ms("soon")
+
+
+def test_text_does_not_depend_on_the_session_time_zone(spark):
+    """Times inside a daylight-saving jump of the session zone format and parse as UTC."""
+    values = [1710037222000, 1710036009526, 1711846800000, -1]
+    df = spark.createDataFrame([(v,) for v in values], "ts bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        texts = [r[0] for r in df.select(format_play_time(F.col("ts"))).collect()]
+        back = [r[0] for r in df.select(parse_play_time(format_play_time(F.col("ts")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert texts == ["2024-03-10T02:20:22Z", "2024-03-10T02:00:09.526Z", "2024-03-31T01:00Z",
+                     "1969-12-31T23:59:59.999Z"]
+    assert back == values
