@@ -99,6 +99,34 @@ def top_session_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("rank", "position", "user_id", *order)
 
 
+def session_size_distribution(spark: SparkSession, tables_dir: str,
+                              settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
+    """How many sessions hold each number of plays, and how many plays they hold.
+
+    Shows how crowded each count is, which decides how many sessions tie at the
+    leaderboard's cut-off and how much the distinct-size rule discards.
+    """
+    counts = sessionize.session_counts(_plays(spark, tables_dir), settings)
+    return counts.groupBy("track_count").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("track_count").cast("bigint").alias("plays"),
+        F.max(F.col("end_ms") - F.col("start_ms")).alias("longest_ms"),
+    )
+
+
+def user_session_summary(spark: SparkSession, tables_dir: str,
+                         settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
+    """Per user: sessions, plays, the largest session's plays, first and last play time."""
+    counts = sessionize.session_counts(_plays(spark, tables_dir), settings)
+    return counts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("track_count").cast("bigint").alias("plays"),
+        F.max("track_count").alias("largest_session"),
+        F.min("start_ms").alias("first_ms"),
+        F.max("end_ms").alias("last_ms"),
+    )
+
+
 def daily_leaderboard_snapshots(spark: SparkSession, tables_dir: str,
                                 settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
     """The leaderboard as it stood at the end of each UTC day of the history."""
@@ -236,3 +264,14 @@ SELECT CAST(to_timestamp(d * 86400) AS DATE) AS day, CAST(rank AS INTEGER) AS ra
        user_id, start_ms, end_ms, track_count
 FROM ranked WHERE rank <= 50
 """
+# Sessions and plays per session size.
+SESSION_SIZE_DISTRIBUTION_SQL = f"""
+SELECT track_count, count(*) AS sessions, sum(track_count)::BIGINT AS plays, max(end_ms - start_ms) AS longest_ms
+FROM ({sessions_sql()}) GROUP BY track_count
+"""
+# Per-user session summary.
+USER_SESSION_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS sessions, sum(track_count)::BIGINT AS plays, max(track_count) AS largest_session,
+       min(start_ms) AS first_ms, max(end_ms) AS last_ms
+FROM ({sessions_sql()}) GROUP BY user_id
+"""
