@@ -8,10 +8,19 @@ from pyspark.sql import Column, functions as F
 LINE_FIELDS = ["user_id", "time_text", "artist_id", "artist_name", "track_id", "track_name"]
 
 
+_REGEX_META = set(".$|()[{^?*+\\")
+
+
 def literal_pattern(separator: str) -> str:
-    """A Java regex that matches ``separator`` literally."""
+    """A Java regex that matches ``separator`` literally.
+
+    A single character that is not a regex metacharacter (TAB, say) is passed as it is,
+    which lets Java split it without the regex engine.
+    """
     if not separator:
         raise ValueError("the column separator cannot be empty")
+    if len(separator) == 1 and separator not in _REGEX_META:
+        return separator
     return "\\Q" + separator.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
@@ -29,8 +38,8 @@ def split_fields(line: Column, separator: str = "\t", n_columns: int = 6) -> lis
 def time_field(line: Column, separator: str = "\t") -> Column:
     """The second field of a line (text after the first separator, up to the next);
     null when the line has no separator."""
-    parts = F.split(line, literal_pattern(separator), 3)
-    return F.get(parts, 1)
+    before_second = F.substring_index(line, separator, 2)
+    return F.when(line.contains(separator), F.substring_index(before_second, separator, -1))
 
 
 def join_fields(columns: list[Column], separator: str = "\t") -> Column:
