@@ -19,11 +19,14 @@ from cadence.settings import DEFAULT_LOG_FORMAT, LogFormat
 LINE_REASONS = ["null value", "empty", "no time field", "bad time"]
 
 
-def read_play_lines(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
-    """Play-log lines as one ``value`` column, from text files or a parquet table."""
+def read_play_lines(spark: SparkSession, path: str, file_format: str = "text",
+                    streaming: bool = False) -> DataFrame:
+    """Play-log lines as one ``value`` column, from text files or a table with a
+    ``value`` column; ``streaming=True`` reads each new file of the folder once."""
+    reader = spark.readStream if streaming else spark.read
     if file_format == "text":
-        return spark.read.format("text").option("lineSep", "\n").load(path)
-    return spark.read.format(file_format).load(path).select("value")
+        return reader.format("text").option("lineSep", "\n").load(path)
+    return reader.format(file_format).schema("value string").load(path).select("value")
 
 
 def split_play_fields(lines: DataFrame, fmt: LogFormat = DEFAULT_LOG_FORMAT) -> DataFrame:

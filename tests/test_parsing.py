@@ -86,7 +86,7 @@ def test_split_keeps_surplus_and_pads(spark):
     assert got == [("a", "b", "c", "d", "e", "f\tg\th"), ("", "", "", "", "", ""), ("x", "y", "", "", "", "")]
 
 
-def test_time_parse_matches_reference_on_the_log(spark, sf01):
+def test_time_parse_matches_plain_python_on_the_log(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/play_lines.parquet")
     got = playlog.play_times(lines).collect()
     for r in got:
@@ -157,3 +157,17 @@ def test_text_does_not_depend_on_the_session_time_zone(spark):
     assert texts == ["2024-03-10T02:20:22Z", "2024-03-10T02:00:09.526Z", "2024-03-31T01:00Z",
                      "1969-12-31T23:59:59.999Z"]
     assert back == values
+
+
+def test_read_play_lines_from_text_files(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/log.txt", "w", encoding="utf-8") as out:
+        out.write("u1\t2009-05-04T23:08:57Z\ta1\tArtist\tt1\tSong\n\nu2\tnot a time\n")
+    lines = playlog.read_play_lines(spark, folder)
+    assert [r["value"] for r in lines.collect()] == ["u1\t2009-05-04T23:08:57Z\ta1\tArtist\tt1\tSong", "",
+                                                     "u2\tnot a time"]
+    assert playlog.plays_from_lines(lines).count() == 1
+    streamed = playlog.read_play_lines(spark, folder, streaming=True)
+    assert streamed.isStreaming

@@ -102,8 +102,8 @@ def test_stream_ingest_equals_batch_ingest(spark, odd):
     assert rows(jobs.stream_ingest_messages(spark, odd)) == rows(messages.ingest_play_messages(spark, odd))
 
 
-def test_stream_rank_reference_rule(spark, sf01):
-    board = [tuple(r) for r in jobs.stream_rank_sessions_reference(spark, sf01).orderBy("rank").collect()]
+def test_stream_rank_one_session_per_size(spark, sf01):
+    board = [tuple(r) for r in jobs.stream_rank_sessions_one_per_size(spark, sf01).orderBy("rank").collect()]
     records = messages.read_session_records(spark, sf01)
     distinct = records.groupBy("user_id", "start_ms", "end_ms").agg(F.max("track_count").alias("track_count"))
     expect = [tuple(r) for r in ranking.top_sessions(distinct, 50, "collapse").orderBy("rank").collect()]
