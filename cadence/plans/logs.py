@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from cadence.functions.fields import join_fields
 from cadence.functions.playtime import format_play_time as format_time
@@ -48,12 +48,13 @@ class IngestResult:
     rejected: int
 
 
-def write_ingest(parsed: DataFrame, out_dir: str, on_error: str = "quarantine") -> tuple[str, str]:
+def write_ingest(parsed: DataFrame, out_dir: str, on_error: str = "quarantine",
+                 observation: Observation | None = None) -> tuple[str, str]:
     """Write parsed lines in one pass: plays under ``outcome=play``, rejected lines
     under ``outcome=rejected``.
 
     One scan of the input feeds both outputs. ``on_error="fail"`` stops the job at the
-    first rejected line.
+    first rejected line. An ``observation`` counts the lines read during that same pass.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -67,6 +68,8 @@ def write_ingest(parsed: DataFrame, out_dir: str, on_error: str = "quarantine")
           if c not in ("value", "reason")],
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         "reason", outcome.alias(OUTCOME))
+    if observation is not None:
+        tagged = tagged.observe(observation, F.count(F.lit(1)).alias("lines"))
     tagged.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out_dir)
     return f"{out_dir}/{OUTCOME}=play", f"{out_dir}/{OUTCOME}=rejected"
 
@@ -91,9 +94,14 @@ def _count_written(spark: SparkSession, path: str) -> int:
 def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
                  fmt: LogFormat = DEFAULT_LOG_FORMAT, on_error: str = "quarantine") -> IngestResult:
     """Parse play-log lines into the plays table and the quarantine, and account for
-    every line: lines read = plays written + lines rejected."""
-    plays_path, rejected_path = write_ingest(playlog.parse_lines(lines, fmt), out_dir, on_error)
-    result = IngestResult(plays_path, rejected_path, lines.count(),
+    every line: lines read = plays written + lines rejected.
+
+    The lines are counted while they are written, so the input is scanned once; the
+    written counts come from the parquet footers.
+    """
+    read = Observation("ingest")
+    plays_path, rejected_path = write_ingest(playlog.parse_lines(lines, fmt), out_dir, on_error, read)
+    result = IngestResult(plays_path, rejected_path, read.get["lines"],
                           _count_written(spark, plays_path), _count_written(spark, rejected_path))
     if result.lines != result.plays + result.rejected:
         raise RuntimeError(f"ingest lost lines: {result}")
