@@ -5,13 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from cadence.operators.lateness import arrival_batch, hourly_sessions, late_plays
+from cadence.operators.lateness import arrival_batch, batch_watermarks, hourly_sessions, late_plays
 from cadence.settings import DEFAULT_SESSIONS, SessionSettings
 from cadence.sources.handoff import parse_user_track_messages
 from cadence.sources.broker import distinct_messages
 from cadence.sources.tables import read_table
 
 GRACE_15_MIN = SessionSettings(grace=15 * 60_000)
+# Grace periods compared by the sweep, in milliseconds: none, 5 and 15 minutes, 1 and
+# 6 hours, 1 and 5 days.
+SWEEP_GRACES_MS = [0, 300_000, 900_000, 3_600_000, 21_600_000, 86_400_000, 432_000_000]
 
 
 def arriving_plays(messages: DataFrame) -> DataFrame:
@@ -45,3 +48,29 @@ def stream_sessions_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same hourly sessionizer with a 15-minute grace period."""
     plays = arriving_plays(read_table(spark, tables_dir, "user_track_msgs"))
     return hourly_sessions(plays, GRACE_15_MIN)
+
+
+def grace_sweep(plays: DataFrame, graces_ms: list[int], gap_ms: int = DEFAULT_SESSIONS.gap_ms) -> DataFrame:
+    """How many plays an hourly-arriving stream drops under each grace period.
+
+    With grace g the watermark before batch b is ``M(b) - g``, where M(b) is the largest
+    play time of the earlier batches, so a play is dropped exactly when
+    ``g <= M(b) - ts - gap``. One pass computes that slack per play; each grace then
+    counts the plays whose slack reaches it.
+    """
+    marks = batch_watermarks(plays, 0).select("batch", F.col("wm_start").alias("seen_max"))
+    slack = plays.join(marks, "batch", "inner").select(
+        (F.col("seen_max") - F.col("ts_ms") - F.lit(gap_ms)).alias("slack"))
+    counts = [F.sum(F.when(F.col("slack") >= F.lit(g), 1).otherwise(0)).cast("bigint").alias(f"g{i}")
+              for i, g in enumerate(graces_ms)]
+    totals = slack.agg(*counts)
+    stacked = F.explode(F.array(*[F.struct(F.lit(g).cast("bigint").alias("grace_ms"),
+                                           F.col(f"g{i}").alias("dropped_plays"))
+                                  for i, g in enumerate(graces_ms)]))
+    return totals.select(stacked.alias("s")).select("s.grace_ms", "s.dropped_plays")
+
+
+def grace_period_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays dropped as too late under each candidate grace period, hand-off arriving hourly."""
+    plays = arriving_plays(read_table(spark, tables_dir, "user_track_msgs"))
+    return grace_sweep(plays, SWEEP_GRACES_MS)

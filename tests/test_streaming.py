@@ -198,3 +198,12 @@ def test_late_play_metric_counts_the_rows(spark, sf01):
     n = dropped.count()
     assert metric.get["dropped"] == n
     assert n > 0
+
+
+def test_grace_sweep_matches_one_run_per_grace(spark, sf01):
+    plays = lateness.arriving_plays(spark.read.parquet(f"{sf01}/user_track_msgs.parquet"))
+    graces = [0, 900_000, 3_600_000, 86_400_000]
+    sweep = {r["grace_ms"]: r["dropped_plays"] for r in lateness.grace_sweep(plays, graces).collect()}
+    for g in graces:
+        assert sweep[g] == lateness.dropped_plays(plays, SessionSettings(grace=g))[0].count(), g
+    assert sweep[0] >= sweep[86_400_000]
