@@ -75,6 +75,11 @@ def leaderboard_value(ranked: DataFrame, capacity: int = 50) -> DataFrame:
         F.lit(capacity).cast("int").alias("capacity"), "sessions")
 
 
+def leaderboard(sessions: DataFrame, n: int = 50, ties: str = "keep") -> DataFrame:
+    """Pool all sessions into one bounded leaderboard value (capacity and ordered sessions)."""
+    return leaderboard_value(top_sessions(sessions, n, ties), n)
+
+
 def explode_leaderboard(board: DataFrame) -> DataFrame:
     """One row per leaderboard entry, with rank = position + 1."""
     return board.select(F.posexplode("sessions").alias("pos", "s")).select(

@@ -94,3 +94,28 @@ def session_messages(sessions: DataFrame) -> DataFrame:
         session_key_json(F.col("user_id"), F.col("start_ms"), F.col("end_ms")).alias("key"),
         tracks_json(F.col("tracks")).alias("value"),
     )
+
+
+def write_messages(frame: DataFrame, path: str, batch_id: int | None = None) -> str:
+    """Write (key, value[, ...]) messages to a folder topic as parquet.
+
+    With ``batch_id`` the messages form one complete snapshot under ``batch_id=<id>``,
+    overwritten on a replay, so readers that wait for the commit marker see it whole.
+    """
+    if batch_id is None:
+        frame.write.mode("append").parquet(path)
+        return path
+    target = f"{path}/batch_id={batch_id}"
+    frame.write.mode("overwrite").parquet(target)
+    return target
+
+
+def write_top_sessions(ranked_with_tracks: DataFrame, path: str, batch_id: int) -> str:
+    """Publish leading sessions as (rank, key = session id JSON, value = JSON track list)
+    snapshot ``batch_id``."""
+    keyed = ranked_with_tracks.select(
+        "rank",
+        session_key_json(F.col("user_id"), F.col("start_ms"), F.col("end_ms")).alias("key"),
+        tracks_json(F.col("tracks")).alias("value"),
+    )
+    return write_messages(keyed.coalesce(1), path, batch_id)
