@@ -177,7 +177,8 @@ def test_hourly_audit_equals_a_live_hourly_stream(spark, sf01):
     os.makedirs(land)
     plays = S.plays_from_user_track_stream(S.table_stream(spark, land, "*.parquet", BROKER_MESSAGE, 1))
     name = f"hourly_{uuid.uuid4().hex[:8]}"
-    query = (S.closed_sessions(plays, settings).writeStream.format("memory").queryName(name)
+    closed = S.closed_sessions(plays, settings, message_id=["partition", "offset"])
+    query = (closed.writeStream.format("memory").queryName(name)
              .outputMode("append").option("checkpointLocation", f"{root}/chk").start())
     try:
         for i, h in enumerate(hours):
@@ -207,3 +208,35 @@ def test_grace_sweep_matches_one_run_per_grace(spark, sf01):
     for g in graces:
         assert sweep[g] == lateness.dropped_plays(plays, SessionSettings(grace=g))[0].count(), g
     assert sweep[0] >= sweep[86_400_000]
+
+
+def test_copies_are_dropped_within_the_watermark(spark):
+    """Copies of one message id count once, whether they arrive in the same micro-batch
+    or long after the id left the state (by then the copy is too late anyway)."""
+    root = _scratch()
+    land = f"{root}/land"
+    os.makedirs(land)
+    schema = "partition int, offset bigint, " + PLAY_SCHEMA
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(land)
+    name = f"dedupe_{uuid.uuid4().hex[:8]}"
+    closed = S.closed_sessions(stream, SessionSettings(), message_id=["partition", "offset"])
+    query = (closed.writeStream.format("memory").queryName(name).outputMode("append")
+             .option("checkpointLocation", f"{root}/chk").start())
+    # Made-up re-deliveries: offset 1 and 2 arrive twice, the second copy of offset 1
+    # long after the watermark passed it.
+    batches = [
+        [(0, 1, "a", 0), (0, 1, "a", 0), (0, 2, "a", 5)],
+        [(0, 2, "a", 5), (0, 3, "b", 100)],
+        [(0, 1, "a", 0), (0, 4, "z", 500)],
+    ]
+    try:
+        for i, batch in enumerate(batches):
+            rows_ = [(p, o, u, T0 + m * MINUTE_MS, "", "", "", "") for p, o, u, m in batch]
+            spark.createDataFrame(rows_, schema).coalesce(1).write.parquet(f"{root}/stage{i}")
+            part = [f for f in os.listdir(f"{root}/stage{i}") if f.endswith(".parquet")][0]
+            os.rename(f"{root}/stage{i}/{part}", f"{land}/{i:04d}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    emitted = [tuple(r) for r in spark.sql(f"SELECT user_id, start_ms, end_ms, track_count FROM {name}").collect()]
+    assert _minutes(emitted) == [("a", 0, 5, 2), ("b", 100, 100, 1)]
