@@ -7,12 +7,14 @@ under their names; the tests compare the two.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.operators import ranking, sessionize
 from cadence.operators.plays import to_user_tracks, unusable_play_counts, usable_plays, with_event_time
 from cadence.settings import DAY_MS, DEFAULT_SESSIONS, WIDE_GAP_SESSIONS, SessionSettings
-from cadence.sources.tables import read_table
+from cadence.sources.tables import new_run_dir, read_table
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,9 +36,33 @@ def unusable_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unusable_play_counts(_plays(spark, tables_dir))
 
 
+@dataclass(frozen=True)
+class SessionsTable:
+    """Where a sessionizing run wrote its sessions, and the plays it could not use."""
+
+    sessions_path: str
+    dropped_path: str
+    dropped: dict
+
+
+def write_sessions_table(spark: SparkSession, plays: DataFrame, out_dir: str,
+                         settings: SessionSettings = DEFAULT_SESSIONS) -> SessionsTable:
+    """Sessionize a play history into ``<out_dir>/sessions`` (with track lists) and report
+    the unusable plays per reason in ``<out_dir>/dropped``."""
+    sessionize.sessions_with_tracks(plays, settings).write.mode("errorifexists").parquet(f"{out_dir}/sessions")
+    unusable_play_counts(plays).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/dropped")
+    dropped = {r["reason"]: r["plays"] for r in spark.read.parquet(f"{out_dir}/dropped").collect()}
+    return SessionsTable(f"{out_dir}/sessions", f"{out_dir}/dropped", dropped)
+
+
 def batch_sessions(spark: SparkSession, tables_dir: str, settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
-    """Every listening session of the history with its sorted track list."""
-    return sessionize.sessions_with_tracks(_plays(spark, tables_dir), settings)
+    """Every listening session of the history with its sorted track list.
+
+    Writes the sessions table and the count of unusable plays per reason to a run
+    folder, and returns the written sessions.
+    """
+    table = write_sessions_table(spark, _plays(spark, tables_dir), new_run_dir(spark, "batch_sessions"), settings)
+    return spark.read.parquet(table.sessions_path)
 
 
 def sessions_wide_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import history, logs, messages, store
+from cadence.operators.plays import unusable_play_counts
 from conftest import duck, rows, sql_rows
 
 import brute
@@ -190,3 +191,24 @@ def test_resume_skips_the_partial_snapshot(spark, sf01):
         pool[key] = max(pool.get(key, 0), r["track_count"])
     expect = brute.top([(*k, c) for k, c in pool.items()])
     assert [tuple(r)[1:] for r in resumed.orderBy("rank").collect()] == expect
+
+
+def test_batch_sessions_report_unusable_plays(spark, odd, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("sessions"))
+    plays = spark.read.parquet(f"{odd}/track_plays.parquet")
+    table = history.write_sessions_table(spark, plays, f"{out}/run")
+    expect = {r["reason"]: r["plays"] for r in unusable_play_counts(plays).collect()}
+    assert table.dropped == expect and sum(expect.values()) > 0
+    valid = plays.where("user_id IS NOT NULL AND ts_ms >= 0").count()
+    assert spark.read.parquet(table.sessions_path).agg(F.sum("track_count")).first()[0] == valid
+
+
+def test_user_track_quarantine_is_written(spark, odd, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("handoff"))
+    plays_path, rejected_path = messages.ingest_user_tracks(spark.read.parquet(f"{odd}/user_track_msgs.parquet"),
+                                                            f"{out}/run")
+    rejected = {(r["partition"], r["offset"]): r["reason"] for r in spark.read.parquet(rejected_path).collect()}
+    assert rejected == {(r["partition"], r["offset"]): r["reason"]
+                        for r in messages.rejected_user_tracks(spark, odd).collect()}
+    assert spark.read.parquet(plays_path).count() + len(rejected) == (
+        spark.read.parquet(f"{odd}/user_track_msgs.parquet").dropDuplicates().count())
