@@ -19,8 +19,9 @@ def board_history(snapshots: DataFrame, capacity: int = 50) -> DataFrame:
     The previous batch is joined on batch_id - 1 (an equi-join on one summary row per
     batch), so no step gathers all batches into one task.
     """
+    # Copies of one (batch_id, rank) are one row of the board.
     stats = snapshots.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("rank").alias("rows"),
         F.max(F.when(F.col("rank") == 1, F.col("track_count"))).alias("top_count"),
         F.min("track_count").alias("cutoff_count"),
     )
