@@ -22,9 +22,10 @@ boundary falls exactly when
 
 * no kept point lies in ``(p, p + gap]`` (the ordinary gap rule), or
 * ``p``'s session closes before the first such point arrives: with ``f`` the earliest
-  batch among points in ``(p, p + gap]`` and ``c`` the first batch at or after ``p``'s
-  own arrival whose closing watermark reaches ``p + gap``, the boundary falls when
-  ``c < f``.
+  batch among points in ``(p, p + gap]``, the boundary falls when ``f`` is later than
+  ``p``'s own first batch and the watermark at the start of ``f`` already reaches
+  ``p + gap`` (the watermark only rises, so it was reached after some batch between the
+  two arrivals, and the session, still ending at ``p``, was emitted then).
 
 Both tests look at most one gap ahead, so they run per (user, tick of width gap) with
 copies of the neighbouring ticks, and the runs are stitched per user over ticks, as in
@@ -76,34 +77,6 @@ def late_plays(plays: DataFrame, settings: SessionSettings, marks: DataFrame | N
     return joined.withColumn("late", late)
 
 
-def _closing_batch(points: DataFrame, marks: DataFrame, gap_ms: int) -> DataFrame:
-    """Add ``close_batch``: the first batch at or after the point's first arrival whose
-    closing watermark reaches ``ts + gap`` (null when none does).
-
-    The closing watermark only rises, so the first batch reaching a value v is found by
-    an equi-join on hour buckets of v against the batches' watermark intervals.
-    """
-    steps = marks.select(
-        "batch",
-        F.coalesce(F.lag("wm_end").over(Window.orderBy("batch")), F.lit(-1)).alias("lo"),
-        F.col("wm_end").alias("hi"),
-    ).where(F.col("hi") > F.col("lo"))
-    bucket = F.lit(HOUR_MS)
-    intervals = steps.select(
-        "batch", "lo", "hi",
-        F.explode(F.sequence(F.floor(F.col("lo") / bucket).cast("bigint"),
-                             F.floor(F.col("hi") / bucket).cast("bigint"))).alias("bucket"))
-    target = points.withColumn("reach", F.col("ts_ms") + F.lit(gap_ms)).withColumn(
-        "bucket", F.floor(F.col("reach") / bucket).cast("bigint"))
-    lookup = intervals.select("bucket", "lo", "hi", F.col("batch").alias("reach_batch"))
-    # At most one interval holds a value; a point past every interval keeps a null.
-    cond = ((target["bucket"] == lookup["bucket"]) & (target["reach"] > lookup["lo"])
-            & (target["reach"] <= lookup["hi"]))
-    found = target.join(lookup, cond, "left").select(*points.columns, "reach_batch")
-    close = F.when(F.col("reach_batch").isNotNull(), F.greatest(F.col("first_batch"), F.col("reach_batch")))
-    return found.withColumn("close_batch", close)
-
-
 def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     """Sessions a watermarked streaming sessionizer emits when ``plays`` arrive in hourly
     micro-batches: user_id, start_ms, end_ms, track_count.
@@ -114,11 +87,12 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     marks = batch_watermarks(plays, settings.grace_ms)
     kept = late_plays(plays, settings, marks).where(~F.col("late"))
 
+    # The watermark only rises, so the one at a point's first arrival is the smallest
+    # start watermark among its plays (minus infinity, read as -1, in the first batch).
     points = kept.groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("n"),
                                                   F.min("batch").alias("first_batch"),
+                                                  F.min(F.coalesce("wm_start", F.lit(-1))).alias("arrival_wm"),
                                                   F.max("final_wm").alias("final_wm"))
-    points = _closing_batch(points, marks, gap).select("user_id", "ts_ms", "n", "first_batch", "close_batch",
-                                                       "final_wm")
     points = points.withColumn("tick", tick_of(F.col("ts_ms"), gap))
 
     # Each point joins its own tick's group, and, as a neighbour copy, the groups of the
@@ -130,9 +104,14 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     )).alias("g")).select("*", "g.group", "g.role").drop("g")
     in_group = Window.partitionBy("user_id", "group").orderBy("ts_ms")
     ahead = in_group.rangeBetween(1, gap)
-    with_next = copies.withColumn("next_batch", F.min("first_batch").over(ahead))
-    boundary_after = (F.col("next_batch").isNull()
-                      | (F.col("close_batch").isNotNull() & (F.col("close_batch") < F.col("next_batch"))))
+    # The first later point within one gap arrives in batch next_batch, when the
+    # watermark is next_wm. The point's session closed before that arrival exactly when
+    # that arrival is in a later batch and next_wm already reaches ts + gap.
+    with_next = (copies.withColumn("next_batch", F.min("first_batch").over(ahead))
+                 .withColumn("next_wm", F.min("arrival_wm").over(ahead)))
+    closed_before = ((F.col("next_batch") > F.col("first_batch"))
+                     & (F.col("next_wm") >= F.col("ts_ms") + F.lit(gap)))
+    boundary_after = F.col("next_batch").isNull() | closed_before
     with_next = with_next.withColumn("boundary_after", boundary_after)
     prev_ts = F.lag("ts_ms").over(in_group)
     prev_boundary = F.lag("boundary_after").over(in_group)

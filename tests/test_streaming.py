@@ -240,3 +240,17 @@ def test_copies_are_dropped_within_the_watermark(spark):
         query.stop()
     emitted = [tuple(r) for r in spark.sql(f"SELECT user_id, start_ms, end_ms, track_count FROM {name}").collect()]
     assert _minutes(emitted) == [("a", 0, 5, 2), ("b", 100, 100, 1)]
+
+
+def test_far_future_play_does_not_blow_up_the_audit(spark):
+    """A made-up play stamped far in the future moves the watermark past everything; the
+    audit stays a handful of rows per batch."""
+    far = 10 ** 15
+    plays = spark.createDataFrame(
+        [("a", T0, 0), ("a", T0 + 5 * MINUTE_MS, 0), ("z", far, 1), ("a", T0 + 10 * MINUTE_MS, 2)],
+        "user_id string, ts_ms bigint, batch bigint")
+    emitted = [tuple(r) for r in hourly_sessions(plays, SessionSettings()).collect()]
+    assert _minutes(emitted) == [("a", 0, 5, 2)]
+    dropped, _ = lateness.dropped_plays(plays.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)),
+                                        SessionSettings())
+    assert [r["ts_ms"] for r in dropped.collect()] == [T0 + 10 * MINUTE_MS]
