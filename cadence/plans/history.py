@@ -125,6 +125,16 @@ def top_session_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered.select("rank", "position", "user_id", *order)
 
 
+def top_session_artists(spark: SparkSession, tables_dir: str,
+                        settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
+    """Artists heard in the leading sessions: plays and the number of leading sessions
+    each appears in (artist id and name as played, empty when unknown)."""
+    plays = _plays(spark, tables_dir)
+    matched = leading_session_plays(plays, batch_top_sessions(spark, tables_dir, settings))
+    return matched.groupBy("artist_id", "artist_name").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("rank").alias("sessions"))
+
+
 def session_size_distribution(spark: SparkSession, tables_dir: str,
                               settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
     """How many sessions hold each number of plays, and how many plays they hold.
@@ -301,3 +311,11 @@ SELECT user_id, count(*) AS sessions, sum(track_count)::BIGINT AS plays, max(tra
        min(start_ms) AS first_ms, max(end_ms) AS last_ms
 FROM ({sessions_sql()}) GROUP BY user_id
 """
+# Artists of the plays in the 50 leading sessions.
+TOP_SESSION_ARTISTS_SQL = f"""
+WITH top AS ({BATCH_TOP_SESSIONS_SQL}),
+plays AS ({_USABLE_PLAYS_SQL})
+SELECT p.artist_id, p.artist_name, count(*) AS plays, count(DISTINCT top.rank) AS sessions
+FROM top JOIN plays p ON p.user_id = top.user_id AND p.ts_ms BETWEEN top.start_ms AND top.end_ms
+GROUP BY p.artist_id, p.artist_name
+"""

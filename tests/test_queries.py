@@ -37,6 +37,7 @@ WITH_SQL = [
     (history, "daily_leaderboard_snapshots", "DAILY_LEADERBOARD_SNAPSHOTS_SQL"),
     (history, "session_size_distribution", "SESSION_SIZE_DISTRIBUTION_SQL"),
     (history, "user_session_summary", "USER_SESSION_SUMMARY_SQL"),
+    (history, "top_session_artists", "TOP_SESSION_ARTISTS_SQL"),
     (store, "live_fragments", "LIVE_FRAGMENTS_SQL"),
     (store, "top_sessions_from_store", "TOP_SESSIONS_FROM_STORE_SQL"),
     (store, "board_history", "BOARD_HISTORY_SQL"),
