@@ -179,6 +179,7 @@ def test_leaderboard_value_holds_the_top_sessions(spark, sf01):
 
 def test_resume_skips_the_partial_snapshot(spark, sf01):
     resumed = store.resume_leaderboard(spark, sf01)
+    assert dict(resumed.dtypes)["batch_id"] == "bigint"
     snaps = spark.read.parquet(f"{sf01}/board_snapshots.parquet")
     history_rows = {r["batch_id"]: r for r in store.board_history(spark, sf01).collect()}
     newest = max(history_rows)
