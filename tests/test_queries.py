@@ -214,3 +214,20 @@ def test_user_track_quarantine_is_written(spark, odd, tmp_path_factory):
                         for r in messages.rejected_user_tracks(spark, odd).collect()}
     assert spark.read.parquet(plays_path).count() + len(rejected) == (
         spark.read.parquet(f"{odd}/user_track_msgs.parquet").dropDuplicates().count())
+
+
+def test_ingest_accounts_for_every_line(spark, odd, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("ingest"))
+    lines = spark.read.parquet(f"{odd}/play_lines.parquet")
+    result = logs.ingest_lines(spark, lines, f"{out}/run")
+    assert result.lines == lines.count() == result.plays + result.rejected
+    assert result.rejected == logs.rejected_lines(spark, odd).count()
+    rejected = logs.read_rejected(spark, result.rejected_path)
+    assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_ingest_fail_mode_stops(spark, odd, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("ingest_fail"))
+    lines = spark.read.parquet(f"{odd}/play_lines.parquet")
+    with pytest.raises(Exception, match="rejected play line"):
+        logs.ingest_lines(spark, lines, f"{out}/run", on_error="fail")
