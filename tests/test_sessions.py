@@ -164,3 +164,28 @@ def test_wide_gap_setting(spark):
     wide = SessionSettings(gap=43_200_000)
     assert counts(sessionize.session_counts(plays_frame(spark, plays), wide)) == [
         ("a", 0, 43_200_000, 2), ("a", 86_400_001, 86_400_001, 1)]
+
+
+@hsettings(max_examples=12, deadline=None)
+@given(st.integers(1, 40), st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 40 * 24), st.integers(1, 9)),
+                                     min_size=1, max_size=60), st.integers(1, 5))
+def test_daily_boards_match_plain_python(spark, n_days, raw, n):
+    """Boards at each day's end from dyadic blocks equal ranking every closed session."""
+    from cadence.operators.daily import daily_boards
+    from cadence.settings import DAY_MS, HOUR_MS
+
+    gap = 1_200_000
+    sessions = sorted({(u, h * HOUR_MS, h * HOUR_MS + 60_000, c) for u, h, c in raw if h < n_days * 24})
+    if not sessions:
+        return
+    df = spark.createDataFrame(sessions, "user_id string, start_ms bigint, end_ms bigint, track_count bigint")
+    span = spark.createDataFrame([(0, n_days - 1)], "first_day bigint, last_day bigint")
+    got = sorted((r["day"].toordinal(), r["rank"], r["user_id"], r["start_ms"], r["end_ms"], r["track_count"])
+                 for r in daily_boards(df, span, SessionSettings(capacity=n)).collect())
+    import datetime
+    epoch = datetime.date(1970, 1, 1).toordinal()
+    expect = []
+    for d in range(n_days):
+        closed = [s for s in sessions if s[2] + gap <= (d + 1) * DAY_MS]
+        expect += [(epoch + d, *row) for row in brute.top(closed, n)]
+    assert got == sorted(expect)
