@@ -145,3 +145,44 @@ def top(sessions_, n=50, ties="keep"):
                 kept.append(s)
         pool = sorted(kept, key=lambda s: -s[3])
     return [(i + 1, *s) for i, s in enumerate(pool[:n])]
+
+
+def streamed_sessions(batches, gap=GAP, grace=0):
+    """Sessions a watermarked streaming sessionizer emits, simulated batch by batch.
+
+    ``batches`` is a list of micro-batches of (user, ts). Before a batch, plays with
+    ts + gap at or below the watermark are dropped; kept plays merge into the user's
+    open sessions by the gap rule; after the batch the watermark becomes the largest
+    play time so far minus grace, and open sessions with end + gap at or below it are
+    emitted and closed.
+    """
+    watermark = None
+    largest = None
+    open_sessions = {}
+    emitted = []
+    for batch in batches:
+        for user, ts in batch:
+            if watermark is not None and ts + gap <= watermark:
+                continue
+            pieces = sorted(open_sessions.get(user, []) + [[ts, ts, 1]])
+            merged = []
+            for start, end, n in pieces:
+                if merged and start <= merged[-1][1] + gap:
+                    merged[-1][1] = max(merged[-1][1], end)
+                    merged[-1][2] += n
+                else:
+                    merged.append([start, end, n])
+            open_sessions[user] = merged
+        for _, ts in batch:
+            largest = ts if largest is None else max(largest, ts)
+        if largest is not None:
+            watermark = largest - grace
+        for user, pieces in open_sessions.items():
+            still_open = []
+            for start, end, n in pieces:
+                if end + gap <= watermark:
+                    emitted.append((user, start, end, n))
+                else:
+                    still_open.append([start, end, n])
+            open_sessions[user] = still_open
+    return sorted(emitted)

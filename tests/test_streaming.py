@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 import pytest
+from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
 from cadence.operators import ranking, sessionize
@@ -19,6 +20,8 @@ from cadence.streaming import jobs, leaderboard, sessions as S
 
 from conftest import rows
 
+import brute
+
 T0 = 1_704_067_200_000  # 2024-01-01T00:00Z
 PLAY_SCHEMA = "user_id string, ts_ms bigint, artist_id string, artist_name string, track_id string, track_name string"
 
@@ -77,6 +80,9 @@ def test_late_data_rules_on_micro_batches(spark, case, grace, batches, expect):
         "user_id string, ts_ms bigint, batch bigint")
     audited = [tuple(r) for r in hourly_sessions(plays, settings).collect()]
     assert _minutes(audited) == sorted(expect)
+    simulated = brute.streamed_sessions([[(u, T0 + m * MINUTE_MS) for u, m in b] for b in batches],
+                                        grace=settings.grace_ms)
+    assert _minutes(simulated) == sorted(expect)
 
 
 def _closed_batch_sessions(plays, gap=1_200_000):
@@ -254,3 +260,19 @@ def test_far_future_play_does_not_blow_up_the_audit(spark):
     dropped, _ = lateness.dropped_plays(plays.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0)),
                                         SessionSettings())
     assert [r["ts_ms"] for r in dropped.collect()] == [T0 + 10 * MINUTE_MS]
+
+
+@hsettings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 240)), max_size=6), min_size=1, max_size=7),
+       st.sampled_from([0, 15]))
+def test_hourly_audit_matches_a_batch_by_batch_simulation(spark, batches, grace_minutes):
+    """Disordered arrival in arbitrary batches: the audit emits what the stream would."""
+    settings = SessionSettings(grace=grace_minutes * MINUTE_MS)
+    rows_ = [(u, T0 + m * MINUTE_MS, i) for i, batch in enumerate(batches) for u, m in batch]
+    if not rows_:
+        return
+    plays = spark.createDataFrame(rows_, "user_id string, ts_ms bigint, batch bigint")
+    audited = sorted(tuple(r) for r in hourly_sessions(plays, settings).collect())
+    simulated = brute.streamed_sessions(
+        [[(u, T0 + m * MINUTE_MS) for u, m in batch] for batch in batches], grace=settings.grace_ms)
+    assert audited == simulated
