@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
 from cadence.functions.fields import join_fields
@@ -171,3 +172,29 @@ def test_read_play_lines_from_text_files(spark):
     assert playlog.plays_from_lines(lines).count() == 1
     streamed = playlog.read_play_lines(spark, folder, streaming=True)
     assert streamed.isStreaming
+
+
+@st.composite
+def time_texts(draw):
+    """ISO-like texts from components on both sides of the valid ranges."""
+    text = (f"{draw(st.integers(1890, 2110)):04d}-{draw(st.integers(0, 13)):02d}-{draw(st.integers(0, 32)):02d}"
+            f"{draw(st.sampled_from(['T', 't', ' ']))}{draw(st.integers(0, 25)):02d}:{draw(st.integers(0, 61)):02d}")
+    if draw(st.booleans()):
+        text += f":{draw(st.integers(0, 61)):02d}"
+        if draw(st.booleans()):
+            text += "." + "".join(str(draw(st.integers(0, 9))) for _ in range(draw(st.integers(0, 10))))
+    offset = draw(st.sampled_from(["Z", "z", "", "+", "-", "+0200"]))
+    if offset in ("+", "-"):
+        offset += f"{draw(st.integers(0, 19)):02d}:{draw(st.integers(0, 61)):02d}"
+    text += offset
+    if draw(st.booleans()):
+        text += draw(st.sampled_from(["[Europe/Berlin]", "[UTC]", "[]", "[1x]"]))
+    return text
+
+
+@hsettings(max_examples=30, deadline=None)
+@given(st.lists(time_texts(), min_size=1, max_size=40))
+def test_time_parse_matches_plain_python_on_generated_texts(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_play_time(F.col("t"))).collect()]
+    assert got == [parse_time(t) for t in texts]
