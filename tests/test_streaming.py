@@ -276,3 +276,24 @@ def test_hourly_audit_matches_a_batch_by_batch_simulation(spark, batches, grace_
     simulated = brute.streamed_sessions(
         [[(u, T0 + m * MINUTE_MS) for u, m in batch] for batch in batches], grace=settings.grace_ms)
     assert audited == simulated
+
+
+def test_sessions_from_landing_text_files(spark):
+    """Made-up log lines land as two text files; closed sessions and the quarantine
+    come out of one restartable stream."""
+    from cadence.sources import playlog
+
+    root = _scratch()
+    os.makedirs(f"{root}/land")
+    lines = ["u1\t2024-01-01T00:00Z\ta\tA\tt\tT", "u1\t2024-01-01T00:10:00.5Z\ta\tA\tt\tT",
+             "bad line", "u2\t2024-01-01T01:00+01:00[Europe/Berlin]\ta\tA\tt\tT"]
+    with open(f"{root}/land/part-0.txt", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines[:3]) + "\n")
+    with open(f"{root}/land/part-1.txt", "w", encoding="utf-8") as out:
+        out.write(lines[3] + "\nu3\t2024-01-01T05:00Z\n")
+    stream = playlog.read_play_lines(spark, f"{root}/land", streaming=True)
+    sessions = jobs.sessions_from_line_stream(spark, stream, f"{root}/run")
+    got = sorted(tuple(r) for r in sessions.collect())
+    assert got == [("u1", T0, T0 + 600_500, 2), ("u2", T0, T0, 1)]
+    quarantine = spark.read.parquet(f"{root}/run/quarantine").collect()
+    assert [(r["value"], r["reason"]) for r in quarantine] == [("bad line", "no time field")]
