@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import history, logs, messages, store
+from cadence.sources import handoff, playlog
 from cadence.operators.plays import unusable_play_counts
 from conftest import duck, rows, sql_rows
 
@@ -231,3 +232,35 @@ def test_ingest_fail_mode_stops(spark, odd, tmp_path_factory):
     lines = spark.read.parquet(f"{odd}/play_lines.parquet")
     with pytest.raises(Exception, match="rejected play line"):
         logs.ingest_lines(spark, lines, f"{out}/run", on_error="fail")
+
+
+def test_hand_off_round_trip(spark, odd):
+    """Publishing plays as hand-off messages and reading them back returns the plays."""
+    plays = spark.read.parquet(f"{odd}/track_plays.parquet").where("ts_ms IS NOT NULL AND ts_ms >= 0")
+    published = messages.publish_user_tracks(spark, odd).where(F.get_json_object("value", "$.track.timestamp")
+                                                               .isNotNull())
+    as_topic = published.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit("user-track-records").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    back = handoff.read_user_tracks(as_topic).drop("partition", "offset")
+    expect = plays.where("user_id IS NOT NULL").select(
+        "user_id", "ts_ms", *[F.coalesce(c, F.lit("")).alias(c) for c in ["artist_id", "artist_name", "track_id",
+                                                                          "track_name"]])
+    assert rows(back) == rows(expect)
+
+
+def test_export_then_ingest_round_trip(spark, odd):
+    """Exported lines parse back to the same plays when no field holds a TAB or a line
+    break (the log cannot escape them)."""
+    plays = spark.read.parquet(f"{odd}/track_plays.parquet").where("ts_ms IS NOT NULL")
+    clean = plays
+    for c in ["user_id", "artist_id", "artist_name", "track_id", "track_name"]:
+        clean = clean.where(~F.coalesce(F.col(c), F.lit("")).rlike("[\\t\\n\\r]"))
+    lines = logs.export_lines(clean)
+    back = playlog.plays_from_lines(lines)
+    expect = clean.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c != "ts_ms" else F.col(c)
+                            for c in ["user_id", "ts_ms", "artist_id", "artist_name", "track_id", "track_name"]])
+    assert rows(back) == rows(expect)
+    assert clean.count() > 0.9 * plays.count()
