@@ -297,3 +297,25 @@ def test_sessions_from_landing_text_files(spark):
     assert got == [("u1", T0, T0 + 600_500, 2), ("u2", T0, T0, 1)]
     quarantine = spark.read.parquet(f"{root}/run/quarantine").collect()
     assert [(r["value"], r["reason"]) for r in quarantine] == [("bad line", "no time field")]
+
+
+@hsettings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("abcd"), st.integers(0, 30), st.integers(1, 6), st.integers(0, 3)),
+                min_size=1, max_size=30),
+       st.integers(1, 4), st.sampled_from(["keep", "collapse"]))
+def test_incremental_board_equals_batch_ranking(spark, raw, n, ties):
+    """Ranking each batch with only the previous N rows gives the batch top N, in both tie
+    rules, because closed sessions never change and the cut-off only rises."""
+    sessions = {}
+    for user, end, count, batch in raw:
+        sessions.setdefault((user, end * 1000, end * 1000 + 5), (count, batch))
+    schema = "user_id string, start_ms bigint, end_ms bigint, track_count bigint"
+    board = f"{_scratch()}/board"
+    sink = leaderboard.LeaderboardSink(board, capacity=n, ties=ties)
+    for batch_id in range(4):
+        part = [(u, s, e, c) for (u, s, e), (c, b) in sessions.items() if b == batch_id]
+        sink(spark.createDataFrame(part, schema), batch_id)
+    final = [tuple(r)[1:] for r in leaderboard.read_snapshot(spark, board, 3).orderBy("rank").select(
+        "rank", "user_id", "start_ms", "end_ms", "track_count").collect()]
+    everything = [(u, s, e, c) for (u, s, e), (c, _) in sessions.items()]
+    assert [tuple(r) for r in final] == [r[1:] for r in brute.top(everything, n, ties)]
