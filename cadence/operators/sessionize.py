@@ -118,21 +118,30 @@ def fragment_spans(fragments: DataFrame) -> DataFrame:
 
 
 def merge_fragments(fragments: DataFrame, settings: SessionSettings = DEFAULT_SESSIONS,
-                    with_tracks: bool = True) -> DataFrame:
-    """Merge session fragments that one session connects.
+                    with_tracks: bool = True, plays: DataFrame | None = None) -> DataFrame:
+    """Merge session fragments, and optionally new plays, that one session connects.
 
     ``fragments`` holds user_id, start_ms, end_ms and tracks (an array of track
     structs). Fragments are taken as given: drop repeated rows and null lists first.
-    The merged track list concatenates the fragments' lists, sorted.
+    ``plays`` are usable typed plays, each a one-play fragment; they join the merge
+    directly, without being wrapped in a list. The merged track list holds every play,
+    sorted.
     """
+    gap = settings.gap_ms
+    spans = fragment_spans(fragments)
+    if plays is not None:
+        spans = spans.unionByName(play_spans(plays))
     if not with_tracks:
-        return merge_spans(fragment_spans(fragments), settings.gap_ms)
-    frags = fragments.withColumn("tick", tick_of(F.col("start_ms"), settings.gap_ms))
-    sessions = session_map(fragment_spans(frags), settings.gap_ms).select("user_id", "tick", "session_start_ms")
-    plays = frags.join(sessions, ["user_id", "tick"], "inner").select(
-        "user_id", "session_start_ms", "end_ms", F.explode_outer("tracks").alias("t"))
+        return merge_spans(spans, gap)
+    sessions = session_map(spans, gap).select("user_id", "tick", "session_start_ms")
+    tracks = fragments.select("user_id", tick_of(F.col("start_ms"), gap).alias("tick"), "end_ms",
+                              F.explode_outer("tracks").alias("t"))
+    if plays is not None:
+        tracks = tracks.unionByName(plays.select("user_id", tick_of(F.col("ts_ms"), gap).alias("tick"),
+                                                 F.col("ts_ms").alias("end_ms"), track_struct().alias("t")))
     return (
-        plays.groupBy("user_id", "session_start_ms")
+        tracks.join(sessions, ["user_id", "tick"], "inner")
+        .groupBy("user_id", "session_start_ms")
         .agg(F.max("end_ms").alias("end_ms"),
              F.count("t").alias("track_count"),
              F.sort_array(F.collect_list("t")).alias("tracks"))
