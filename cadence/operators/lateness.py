@@ -87,37 +87,41 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     marks = batch_watermarks(plays, settings.grace_ms)
     kept = late_plays(plays, settings, marks).where(~F.col("late"))
 
-    # The watermark only rises, so the one at a point's first arrival is the smallest
-    # start watermark among its plays (minus infinity, read as -1, in the first batch).
-    points = kept.groupBy("user_id", "ts_ms").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.min("batch").alias("first_batch"),
-                                                  F.min(F.coalesce("wm_start", F.lit(-1))).alias("arrival_wm"),
-                                                  F.max("final_wm").alias("final_wm"))
-    points = points.withColumn("tick", tick_of(F.col("ts_ms"), gap))
-
-    # Each point joins its own tick's group, and, as a neighbour copy, the groups of the
+    # arrival_wm: the watermark when the play's batch started (minus infinity, read as
+    # -1, in the first batch). The watermark only rises, so across plays the smallest
+    # arrival_wm belongs to the earliest batch.
+    plays_at = kept.select("user_id", "ts_ms", F.col("batch").alias("first_batch"),
+                           F.coalesce("wm_start", F.lit(-1)).alias("arrival_wm"), "final_wm",
+                           tick_of(F.col("ts_ms"), gap).alias("tick"))
+
+    # Each play joins its own tick's group, and, as a neighbour copy, the groups of the
     # ticks before and after it.
-    copies = points.select("*", F.explode(F.array(
+    copies = plays_at.select("*", F.explode(F.array(
         F.struct(F.col("tick").alias("group"), F.lit("own").alias("role")),
         F.struct((F.col("tick") - 1).alias("group"), F.lit("ahead").alias("role")),
         F.struct((F.col("tick") + 1).alias("group"), F.lit("behind").alias("role")),
     )).alias("g")).select("*", "g.group", "g.role").drop("g")
     in_group = Window.partitionBy("user_id", "group").orderBy("ts_ms")
+    same_time = in_group.rangeBetween(0, 0)
     ahead = in_group.rangeBetween(1, gap)
-    # The first later point within one gap arrives in batch next_batch, when the
-    # watermark is next_wm. The point's session closed before that arrival exactly when
-    # that arrival is in a later batch and next_wm already reaches ts + gap.
-    with_next = (copies.withColumn("next_batch", F.min("first_batch").over(ahead))
+    # Plays at one time always share a session; they act as one point that first
+    # arrived in the earliest of their batches. The first later point within one gap
+    # arrives in batch next_batch, when the watermark is next_wm. The point's session
+    # closed before that arrival exactly when that arrival is in a later batch and
+    # next_wm already reaches ts + gap.
+    with_next = (copies.withColumn("point_batch", F.min("first_batch").over(same_time))
+                 .withColumn("next_batch", F.min("first_batch").over(ahead))
                  .withColumn("next_wm", F.min("arrival_wm").over(ahead)))
-    closed_before = ((F.col("next_batch") > F.col("first_batch"))
+    closed_before = ((F.col("next_batch") > F.col("point_batch"))
                      & (F.col("next_wm") >= F.col("ts_ms") + F.lit(gap)))
     boundary_after = F.col("next_batch").isNull() | closed_before
     with_next = with_next.withColumn("boundary_after", boundary_after)
     prev_ts = F.lag("ts_ms").over(in_group)
     prev_boundary = F.lag("boundary_after").over(in_group)
-    opens = prev_ts.isNull() | (F.col("ts_ms") - prev_ts > F.lit(gap)) | prev_boundary
+    opens = (prev_ts.isNull() | (F.col("ts_ms") - prev_ts > F.lit(gap))
+             | (prev_boundary & (F.col("ts_ms") != prev_ts)))
     own = (with_next.withColumn("opens", opens).where(F.col("role") == "own")
-           .select("user_id", "tick", "ts_ms", "n", "opens", "final_wm"))
+           .select("user_id", "tick", "ts_ms", F.lit(1).alias("n"), "opens", "final_wm"))
 
     # Stitch runs across ticks: a point belongs to the session opened by the last
     # opening point at or before it; carry the last opener of earlier ticks forward.
