@@ -17,11 +17,14 @@ PROJECT_TABLES = ["play_lines", "play_messages", "track_plays", "user_track_msgs
                   "session_store", "board_snapshots"]
 
 
+def pytest_configure(config):
+    # Checked before any Spark session starts, so a missing setting stops the run at once.
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01, sf0.1 and odd")
+
+
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root.rstrip("/")
+    return os.environ["TEST_DATA_DIR"].rstrip("/")
 
 
 @pytest.fixture(scope="session")
