@@ -5,4 +5,7 @@ by at most an inactivity gap) and ranks the sessions that hold the most plays, i
 batch over history or continuously with Structured Streaming.
 """
 
+from cadence.settings import LogFormat, SessionSettings
+
 __version__ = "0.1.0"
+__all__ = ["LogFormat", "SessionSettings", "__version__"]
