@@ -32,7 +32,7 @@ def bucket_count(spark: SparkSession) -> int:
     return 1 << max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` again, about ``most_bytes`` of the column ``text`` at a time."""
     for batch in batches:
         size = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))

@@ -32,6 +32,22 @@ class _Numbers(dict):
         return number
 
 
+class _Growing:
+    """An array that values are appended to."""
+
+    def __init__(self, kind):
+        self.room, self.used = np.zeros(1 << 16, kind), 0
+
+    def append(self, values: np.ndarray) -> None:
+        used = self.used + len(values)
+        if used > len(self.room):
+            room = np.zeros(2 * used, self.room.dtype)
+            room[:self.used] = self.room[:self.used]
+            self.room = room
+        self.room[self.used:used] = values
+        self.used = used
+
+
 class WordCacheEncoder:
     """Encodes texts with the tokenizer file at ``path``, without special tokens.
 
@@ -57,9 +73,9 @@ class WordCacheEncoder:
 
     def _clear(self) -> None:
         self.numbers = _Numbers()
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self.ids = _Growing(np.uint32)
+        self.starts = _Growing(np.int64)
+        self.sizes = _Growing(np.int32)
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -96,10 +112,9 @@ class WordCacheEncoder:
         starts = np.zeros(len(new), np.int64)
         starts[together] = borders - sizes[together]
         starts[~together] = first + np.cumsum(sizes[~together]) - sizes[~together]
-        base = len(self.ids)
-        self.ids = np.concatenate([self.ids, flat])
-        self.starts = np.concatenate([self.starts, starts + base])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.starts.append(starts + self.ids.used)
+        self.sizes.append(sizes)
+        self.ids.append(flat)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts behind each other, and the number of ids of each text."""
@@ -114,7 +129,7 @@ class WordCacheEncoder:
         if self.numbers.new:
             self._add(self.numbers.new)
             self.numbers.new.clear()
-        sizes = self.sizes[at]
+        sizes = self.sizes.room[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[at] - total[:-1], sizes) + np.arange(total[-1])]
+        ids = self.ids.room[np.repeat(self.starts.room[at] - total[:-1], sizes) + np.arange(total[-1])]
         return ids, np.diff(total[ends])
