@@ -24,7 +24,7 @@ _powers: dict[str, np.ndarray] = {}
 
 #: Bytes of text hashed at once, so that working arrays fit in a processor cache; a longer
 #: text makes a batch of its own.
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ def _power(n: int, base: np.uint64, name: str) -> np.ndarray:
         table = np.full(max(n, 1), base, dtype=np.uint64)
         table[0] = 1
         table = np.multiply.accumulate(table)
-        if n > 16 * CHUNK_BYTES:  # a single huge text; not worth keeping
+        if n > 64 * CHUNK_BYTES:  # a single huge text; not worth keeping
             return table
         _powers[name] = table
     return _powers[name][:n]

@@ -120,10 +120,11 @@ def _repeated_anchors(texts: DataFrame, segments: int, length: int) -> DataFrame
 
 @dataclass
 class Pieces:
-    """Stretches of text to compare: segment of their anchor, document, text hash, place in the
-    document, and bytes."""
+    """Stretches of text to compare: segment of their anchor, hash of their bytes, document, text
+    hash, place in the document, and bytes."""
 
     segment: np.ndarray
+    content: np.ndarray
     doc: np.ndarray
     text: np.ndarray
     start: np.ndarray
@@ -134,16 +135,15 @@ class Pieces:
         size, first = self.size[rows], (np.cumsum(self.size) - self.size)[rows]
         ends = np.cumsum(size)
         data = self.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-        return Pieces(self.segment[rows], self.doc[rows], self.text[rows], self.start[rows], size, data)
+        return Pieces(self.segment[rows], self.content[rows], self.doc[rows], self.text[rows], self.start[rows], size, data)
 
 
 def settle_equal(pieces: Pieces) -> tuple[np.ndarray, Pieces]:
     """Of pieces equal as a whole, those outside the smallest document are repeats: returns their
     rows as spans (document, text hash, start, end), and the pieces that stay open."""
-    ends = np.cumsum(pieces.size)
-    content = hashing.range_hashes(hashing.range_sums(pieces.data), ends - pieces.size, ends)
-    by = np.lexsort((pieces.doc, content))
-    first = np.flatnonzero(np.concatenate([[True], content[by][1:] != content[by][:-1]]))
+    by = np.lexsort((pieces.doc, pieces.content))
+    content = pieces.content[by]
+    first = np.flatnonzero(np.concatenate([[True], content[1:] != content[:-1]]))
     least = np.repeat(pieces.doc[by][first], np.diff(np.append(first, len(by))))
     later = by[pieces.doc[by] > least]
     spans = np.stack([pieces.doc[later], pieces.text[later], pieces.start[later], pieces.start[later] + pieces.size[later]], 1)
@@ -187,7 +187,8 @@ def _repeated_pieces(chunk: hashing.Texts, batch: pa.RecordBatch, length: int, s
     size = here.windows[keep] + length - 1
     ends = np.cumsum(size)
     data = chunk.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-    return Pieces(here.key[keep] >> shift, rows["doc_id"].to_numpy()[text], rows["text_hash"].to_numpy()[text],
+    content = hashing.range_hashes(hashing.range_sums(chunk.data), first, first + size)
+    return Pieces(here.key[keep] >> shift, content, rows["doc_id"].to_numpy()[text], rows["text_hash"].to_numpy()[text],
                   first - chunk.starts[text], size, data)
 
 
@@ -218,7 +219,7 @@ def _spans(texts: DataFrame, segments: int, length: int) -> DataFrame:
                 if len(pieces.doc):
                     found.append(pieces)
                     size += len(pieces.data)
-                if size >= _GATHER:
+                if size >= _GATHER // 2:
                     yield from flush()
                     found, size = [], 0
         if found:
@@ -230,7 +231,9 @@ def _spans(texts: DataFrame, segments: int, length: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
         doc, text, start, size = (numbers(table[c]) for c in names[1:5])
-        spans, rest = settle_equal(Pieces(np.zeros(len(doc)), doc, text, start, size, data))
+        ends = np.cumsum(size)
+        content = hashing.range_hashes(hashing.range_sums(data), ends - size, ends)
+        spans, rest = settle_equal(Pieces(content, content, doc, text, start, size, data))
         return pa.table(_span_table(np.concatenate([spans, repeated_windows(rest, length)])))
 
     def settled(batches):
@@ -283,6 +286,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     if not RUN + 8 <= length <= 56:
         raise ValueError("length is 24 to 56 bytes")
     segments = bucket_count(documents.sparkSession)
+    fine = min(segments * 16, 1 << 15)  # suffixes of a segment are sorted in memory, best in a processor cache
     texts = documents.select("doc_id", text_or_empty().alias("text"), F.xxhash64(text_or_empty()).alias("text_hash"))
     sketches = saved(texts.select("doc_id", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"),
                                   F.sha2("text", 256).alias("sha256")), "text-digests")
@@ -292,7 +296,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     keys = anchors.groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
     chosen = first.join(keys, "text_hash").select(F.col("first_id").alias("doc_id"), "text_hash", "keys")
     open_texts = saved(texts.join(chosen, ["doc_id", "text_hash"]), "open-texts")
-    spans = _spans(open_texts, segments, length).groupBy("doc_id", "text_hash").agg(
+    spans = _spans(open_texts, fine, length).groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     cut = _cut(open_texts.drop("keys").join(spans, ["doc_id", "text_hash"]))
     rows = sketches.join(first.select("sha256", "first_id"), "sha256", "left").join(

@@ -23,7 +23,7 @@ from cadence.llm.corpus import bucket_count, saved
 
 #: Stands for the end of a text, and for what lies before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
-_PROBES = 5
+_PROBES = 4
 _BITS_EACH = 10
 #: Words whose exact counts every worker holds, at most; rarer ones are joined.
 COMMON_WORDS = 2_000_000
@@ -44,11 +44,10 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
-def _places(entries: np.ndarray, level: int | np.ndarray, size: np.ndarray | int) -> list[np.ndarray]:
-    mixed = hashing.mix(entries + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = (mixed >> np.uint64(32)) | np.uint64(1)
-    mask = np.asarray(size, np.uint64) - np.uint64(1)
-    return [(mixed + np.uint64(k) * step) & mask for k in range(_PROBES)]
+def _first_place(entries: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where an entry's first bit for a level lies, and the step to the next ones."""
+    mixed = hashing.mix(entries + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    return mixed, (mixed >> np.uint64(32)) | np.uint64(1)
 
 
 def filter_segment(entries: np.ndarray, counts: np.ndarray, most_bits: int) -> np.ndarray:
@@ -61,8 +60,10 @@ def filter_segment(entries: np.ndarray, counts: np.ndarray, most_bits: int) -> n
     size = min(size, most_bits)
     bits = np.zeros(size, bool)
     for k in range(1, int(level.max(initial=0)) + 1):
-        for at in _places(entries[(level >= lowest) & (level >= k)], k, size):
-            bits[at] = True
+        at, step = _first_place(entries[(level >= lowest) & (level >= k)], k)
+        for _ in range(_PROBES):
+            bits[at & np.uint64(size - 1)] = True
+            at = at + step
     return np.packbits(bits, bitorder="little")
 
 
@@ -77,16 +78,18 @@ class CountFilter:
     def count(self, entries: np.ndarray) -> np.ndarray:
         """About how often each entry was counted; 0 if it is not in the filter."""
         segment = _segment(entries, len(self.starts))
-        starts, sizes = self.starts[segment], self.sizes[segment]
+        starts, masks = self.starts[segment], self.sizes[segment] - np.uint64(1)
         level = np.zeros(len(entries), np.int64)
         left, k = np.arange(len(entries)), 0
         while len(left):
             k += 1
-            there = np.ones(len(left), bool)
-            for at in _places(entries[left], k, sizes[left]):
-                at += starts[left]
-                there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[there]
+            at, step = _first_place(entries[left], k)
+            for _ in range(_PROBES):  # most entries that are missing fail the first probe
+                place = (at & masks[left]) + starts[left]
+                there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                if not there.all():
+                    left, at, step = left[there], at[there], step[there]
+                at = at + step
             level[left] = k
         return np.where(level > 1, 0.75 * 2.0 ** level, level)
 
