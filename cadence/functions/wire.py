@@ -21,8 +21,8 @@ WIRE_NAMES = {
     "track_name": "trackName",
 }
 
-_DIGITS = r"^[0-9]+$"
-_OBJECT_START = r"^[ \t\r\n]*\{"
+_DIGITS = r"\A[0-9]+\z"
+_OBJECT_START = r"\A[ \t\r\n]*\{"
 
 
 def non_negative_integer(text: Column) -> Column:
@@ -30,19 +30,28 @@ def non_negative_integer(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
+def _single_value(text: Column) -> Column:
+    """``text`` parsed as the only element of a JSON array; null if it is not one JSON value.
+
+    A parser stops behind the first value, so that text after it would go unnoticed.
+    """
+    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(doc, "$[1]", "variant").isNull(), doc)
+
+
 def parse_user_track(text: Column) -> dict[str, Column]:
     """Pieces of a play hand-off value: whether it is a JSON object, the raw timestamp
     text and the four text fields (missing or null fields become empty strings)."""
-    doc = F.try_parse_json(text)
+    doc = _single_value(text)
     is_object = doc.isNotNull() & text.rlike(_OBJECT_START)
-    stamp = F.try_variant_get(doc, "$.track.timestamp", "variant")
+    stamp = F.try_variant_get(doc, "$[0].track.timestamp", "variant")
     kind = F.schema_of_variant(stamp)
     # An integer token, or a string of digits; fractions, exponents and signs are refused.
-    stamp_text = F.when(kind.isin("BIGINT", "STRING"), F.try_variant_get(doc, "$.track.timestamp", "string"))
+    stamp_text = F.when(kind.isin("BIGINT", "STRING"), F.try_variant_get(doc, "$[0].track.timestamp", "string"))
     out = {"is_object": is_object, "timestamp_text": stamp_text, "ts_ms": non_negative_integer(stamp_text)}
     for name in TEXT_FIELDS:
         out[name] = F.coalesce(
-            F.try_variant_get(doc, f"$.track.{WIRE_NAMES[name]}", "string"), F.lit(""))
+            F.try_variant_get(doc, f"$[0].track.{WIRE_NAMES[name]}", "string"), F.lit(""))
     return out
 
 
@@ -91,7 +100,7 @@ def parse_tracks(text: Column) -> Column:
     strings; a timestamp that is not an integer becomes null.
     """
     wire = F.from_json(text, T.ArrayType(WIRE_TRACK))
-    is_array = text.rlike(r"^[ \t\r\n]*\[")
+    is_array = text.rlike(r"\A[ \t\r\n]*\[") & _single_value(text).isNotNull()
 
     def to_track(t):
         fields = [non_negative_integer(t["timestamp"]).alias("ts_ms")]

@@ -8,7 +8,7 @@ snapshot before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cadence.operators.ranking import top_sessions
 
@@ -16,8 +16,8 @@ from cadence.operators.ranking import top_sessions
 def board_history(snapshots: DataFrame, capacity: int = 50) -> DataFrame:
     """One row per batch_id: rows, complete, top_count (rank 1) and cutoff_count (smallest).
 
-    The previous batch is joined on batch_id - 1 (an equi-join on one summary row per
-    batch), so no step gathers all batches into one task.
+    A batch is compared with the one before it, whether or not ids are missing between them.
+    The window runs over one summary row per saved snapshot.
     """
     # Copies of one (batch_id, rank) are one row of the board.
     stats = snapshots.groupBy("batch_id").agg(
@@ -25,8 +25,7 @@ def board_history(snapshots: DataFrame, capacity: int = 50) -> DataFrame:
         F.max(F.when(F.col("rank") == 1, F.col("track_count"))).alias("top_count"),
         F.min("track_count").alias("cutoff_count"),
     )
-    previous = stats.select((F.col("batch_id") + 1).alias("batch_id"), F.col("rows").alias("prev_rows"))
-    joined = stats.join(previous, "batch_id", "left")
+    joined = stats.withColumn("prev_rows", F.lag("rows").over(Window.orderBy("batch_id")))
     complete = (F.col("prev_rows").isNull() | (F.col("rows") == capacity) | (F.col("rows") >= F.col("prev_rows")))
     return joined.select("batch_id", "rows", complete.alias("complete"), "top_count", "cutoff_count")
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from cadence.functions.fields import join_fields
 from cadence.functions.playtime import format_play_time as format_time
 from cadence.operators import ranking, sessionize
-from cadence.schemas import PLAY_COLUMNS
+from cadence.schemas import PLAY_COLUMNS, PLAYS
 from cadence.settings import DEFAULT_LOG_FORMAT, DEFAULT_SESSIONS, LogFormat, SessionSettings
 from cadence.plans.history import sessions_sql, top_sessions_sql
 from cadence.sources import playlog
@@ -64,8 +64,8 @@ def write_ingest(parsed: DataFrame, out_dir: str, on_error: str = "quarantine",
         parsed = parsed.where(guard.isNull())
     outcome = F.when(F.col("reason").isNull(), F.lit("play")).otherwise(F.lit("rejected"))
     tagged = parsed.select(
-        *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in parsed.columns
-          if c not in ("value", "reason")],
+        *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) if c in PLAY_COLUMNS else F.col(c)
+          for c in parsed.columns if c not in ("value", "reason")],
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         "reason", outcome.alias(OUTCOME))
     if observation is not None:
@@ -74,21 +74,20 @@ def write_ingest(parsed: DataFrame, out_dir: str, on_error: str = "quarantine",
     return f"{out_dir}/{OUTCOME}=play", f"{out_dir}/{OUTCOME}=rejected"
 
 
-def read_ingested_plays(spark: SparkSession, plays_path: str) -> DataFrame:
-    return spark.read.parquet(plays_path).select(*PLAY_COLUMNS)
+def read_outcome(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One side of an ingest's output, ``<folder>/outcome=<name>``; empty if no row went there."""
+    folder, _, name = path.rpartition(f"/{OUTCOME}=")
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    tagged = T.StructType([*fields.fields, T.StructField(OUTCOME, T.StringType())])
+    return spark.read.schema(tagged).parquet(folder).where(F.col(OUTCOME) == name).drop(OUTCOME)
 
 
-def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
-    return spark.read.parquet(rejected_path).select("value", "reason")
+def read_ingested_plays(spark: SparkSession, plays_path: str) -> DataFrame:
+    return read_outcome(spark, plays_path, PLAYS).select(*PLAY_COLUMNS)
 
 
-def _count_written(spark: SparkSession, path: str) -> int:
-    try:
-        return spark.read.parquet(path).count()
-    except Exception as err:  # a partition that received no rows has no folder
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 0
-        raise
+def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
+    return read_outcome(spark, rejected_path, "value string, reason string").select("value", "reason")
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
@@ -102,7 +101,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str,
     read = Observation("ingest")
     plays_path, rejected_path = write_ingest(playlog.parse_lines(lines, fmt), out_dir, on_error, read)
     result = IngestResult(plays_path, rejected_path, read.get["lines"],
-                          _count_written(spark, plays_path), _count_written(spark, rejected_path))
+                          read_ingested_plays(spark, plays_path).count(), read_rejected(spark, rejected_path).count())
     if result.lines != result.plays + result.rejected:
         raise RuntimeError(f"ingest lost lines: {result}")
     return result

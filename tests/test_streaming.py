@@ -196,7 +196,7 @@ def test_hourly_audit_equals_a_live_hourly_stream(spark, sf01):
         query.stop()
     live = rows(spark.sql(f"SELECT user_id, start_ms, end_ms, track_count FROM {name}"))
     assert audited == live
-    assert dropped >= 0
+    assert dropped > 0
 
 
 def test_late_play_metric_counts_the_rows(spark, sf01):
