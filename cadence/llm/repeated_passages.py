@@ -152,12 +152,15 @@ def settle_equal(pieces: Pieces) -> tuple[np.ndarray, Pieces]:
 
 def repeated_windows(pieces: Pieces, length: int) -> np.ndarray:
     """Spans of the windows that also occur in a piece of a smaller document."""
-    starts = np.cumsum(pieces.size) - pieces.size
-    edges = np.bincount(starts, minlength=len(pieces.data) + 1) - np.bincount(
-        starts + pieces.size - length + 1, minlength=len(pieces.data) + 1)
-    order = suffix_order(pieces.data, np.cumsum(edges)[:-1] > 0)
+    # A zero byte parts the pieces, or those of one repeated character would form endless runs.
+    ends = np.cumsum(pieces.size)
+    data = np.insert(pieces.data, ends, 0)
+    starts = ends - pieces.size + np.arange(len(ends))
+    edges = np.bincount(starts, minlength=len(data) + 1) - np.bincount(
+        starts + pieces.size - length + 1, minlength=len(data) + 1)
+    order = suffix_order(data, np.cumsum(edges)[:-1] > 0)
     piece = np.searchsorted(starts, order, "right") - 1
-    first = np.flatnonzero(np.concatenate([[True], ~same_start(pieces.data, order, length)]))
+    first = np.flatnonzero(np.concatenate([[True], ~same_start(data, order, length)]))
     least = np.minimum.reduceat(pieces.doc[piece], first)
     at = np.sort(order[pieces.doc[piece] > np.repeat(least, np.diff(np.append(first, len(order))))])
     piece = np.searchsorted(starts, at, "right") - 1
@@ -219,7 +222,7 @@ def _spans(texts: DataFrame, segments: int, length: int) -> DataFrame:
                 if len(pieces.doc):
                     found.append(pieces)
                     size += len(pieces.data)
-                if size >= _GATHER // 2:
+                if size >= _GATHER // 8:
                     yield from flush()
                     found, size = [], 0
         if found:
