@@ -68,7 +68,8 @@ def stretches(texts: hashing.Texts, length: int) -> Stretches:
     stop = np.flatnonzero(np.concatenate([new | ~inside, [True]]))
     windows = stop[np.searchsorted(stop, first, "right")] - first
     text = np.searchsorted(texts.starts[long], first, "right") - 1
-    return Stretches(np.flatnonzero(long)[text], first, windows, (hashes[place[first]] >> np.uint64(64 - _KEY_BITS)).astype(np.int64))
+    key = hashing.mix(hashes[place[first]])  # anchors are small hashes; mixed again, they spread over all segments
+    return Stretches(np.flatnonzero(long)[text], first, windows, (key >> np.uint64(64 - _KEY_BITS)).astype(np.int64))
 
 
 def _blobs(segment: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
