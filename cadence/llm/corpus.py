@@ -27,6 +27,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def plain_spaces(text: Column, to: str = " ") -> Column:
+    """``text`` with every other ASCII white-space character turned into ``to``.
+
+    Replacing single characters is several times faster than a pattern.
+    """
+    for character in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(character), F.lit(to))
+    return text
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Buckets for hashed values: two for each shuffle partition, a power of two."""
     return 1 << max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()

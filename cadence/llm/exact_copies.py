@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cadence.llm.corpus import SPACE, saved, text_or_empty
+from cadence.llm.corpus import plain_spaces, saved, text_or_empty
 
 
 def without_space(text: Column) -> Column:
     """``text`` without ASCII white space."""
-    return F.regexp_replace(text, f"[{SPACE}]+", "")
+    return F.replace(plain_spaces(text, ""), F.lit(" "), F.lit(""))
 
 
 def exact_copies(documents: DataFrame, salts: int = 32) -> DataFrame:

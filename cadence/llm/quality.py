@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cadence.llm.corpus import SPACE, saved, text_or_empty
+from cadence.llm.corpus import SPACE, plain_spaces, saved, text_or_empty
 
 WINDOW = 5
 
@@ -32,38 +32,45 @@ def with_counts(documents: DataFrame) -> DataFrame:
     in five-word windows that occur twice or more in the text), n_lines, n_marks (characters
     that are neither letters, digits nor white space) and n_capitals (A-Z)."""
     text = text_or_empty()
-    parts = F.split(text, f"[{SPACE}]+")  # with an empty first or last part beside white space at the ends
-    before, after = (F.when(end.rlike(f"[{SPACE}]"), 1).otherwise(0) for end in (F.left(text, F.lit(1)), F.right(text, F.lit(1))))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     counted = documents.select(
         *documents.columns,
-        F.when(text == "", F.array().cast("array<bigint>")).otherwise(
-            F.slice(F.transform(parts, lambda w: F.xxhash64(w)), 1 + before, F.size(parts) - before - after)).alias("_hashes"),
-        _without(text, SPACE).cast("long").alias("word_chars"),
+        plain_spaces(text).alias("_spaced"),
         (F.length(text) - _without(text, "#*$%&|<>")).cast("long").alias("n_symbols"),
         lines.alias("_lines"),
         _without(text, rf"\p{{L}}\p{{N}}{SPACE}").alias("n_marks"),
         (F.length(text) - _without(text, "A-Z")).alias("n_capitals"))
     counted = counted.withColumns({
-        "n_words": F.size("_hashes").cast("long"), "n_lines": F.size("_lines"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
-    return repeated_window_words(counted, "_hashes").drop("_hashes", "_lines")
+        "_words": F.array_remove(F.split("_spaced", " "), ""),
+        "word_chars": F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")}).drop("_spaced", "_lines")
+    counted = counted.withColumn("n_words", F.size("_words").cast("long"))
+    return repeated_window_words(counted, "_words").drop("_words")
 
 
-def repeated_window_words(rows: DataFrame, hashes: str) -> DataFrame:
-    """Adds n_repeat_words from each text's array of word hashes.
+def repeated_window_words(rows: DataFrame, words: str) -> DataFrame:
+    """Adds n_repeat_words from each text's array of words.
 
-    Sorting the window hashes, which is cheap for plain numbers, tells whether any window
-    repeats. Only then are windows sorted together with their places, to count the words
-    that the repeated ones cover. Each step is a column of its own, computed once.
+    Window hashes are built from those of two and four words. Their distinct count tells
+    whether any window repeats. Only then are windows sorted together with their places, to
+    count the words that the repeated ones cover. Each step is a column of its own, computed once.
     """
-    at = lambda array, i: F.get(F.col(array), i)
+    size = F.size(words)
+
+    def at(array: str, i: Column) -> Column:
+        return F.get(F.col(array), i)
+
+    def joined(left: str, right: str, words_on: int) -> Column:
+        """Each item of ``left`` hashed with the item of ``right`` that many words further on."""
+        return F.zip_with(left, F.slice(right, words_on + 1, size), lambda a, b: F.xxhash64(a, b))
+
     kept = [c for c in rows.columns]
     steps = {
-        "_windows": F.slice(F.transform(hashes, lambda h, i: F.xxhash64(h, *(at(hashes, i + k) for k in range(1, WINDOW)))),
-                            1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))),
-        "_sorted": F.sort_array("_windows"),
-        "_repeats": F.array_contains(F.transform("_sorted", lambda h, i: F.coalesce(h == at("_sorted", i + 1), F.lit(False))), True),
+        "_pairs": joined(words, words, 1),
+        "_fours": joined("_pairs", "_pairs", 2),
+        "_windows": F.slice(joined("_fours", words, WINDOW - 1), 1, F.greatest(size - (WINDOW - 1), F.lit(0))),
+        "_repeats": F.size(F.array_distinct("_windows")) < F.size("_windows"),
         "_placed": F.when(F.col("_repeats"), F.sort_array(
             F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))),
         "_starts": F.sort_array(F.filter(F.transform("_placed", lambda p, i: F.when(
