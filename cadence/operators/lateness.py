@@ -27,9 +27,11 @@ boundary falls exactly when
   ``p + gap`` (the watermark only rises, so it was reached after some batch between the
   two arrivals, and the session, still ending at ``p``, was emitted then).
 
-Both tests look at most one gap ahead, so they run per (user, tick of width gap) with
-copies of the neighbouring ticks, and the runs are stitched per user over ticks, as in
-:mod:`cadence.operators.sessionize`. No step holds all of one user's plays.
+Both tests look at most one gap ahead: over the rest of the point's tick (ticks are one
+gap wide) and the start of the next. Two running minimums cover these, one backwards
+through the tick and one forwards through the next, which each point joins as a probe at
+its time plus the gap. The work is linear in the points. Runs are stitched per user over
+ticks, as in :mod:`cadence.operators.sessionize`; no step holds all of one user's plays.
 """
 
 from __future__ import annotations
@@ -87,54 +89,50 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     marks = batch_watermarks(plays, settings.grace_ms)
     kept = late_plays(plays, settings, marks).where(~F.col("late"))
 
-    # arrival_wm: the watermark when the play's batch started (minus infinity, read as
-    # -1, in the first batch). The watermark only rises, so across plays the smallest
-    # arrival_wm belongs to the earliest batch.
-    plays_at = kept.select("user_id", "ts_ms", F.col("batch").alias("first_batch"),
-                           F.coalesce("wm_start", F.lit(-1)).alias("arrival_wm"), "final_wm",
-                           tick_of(F.col("ts_ms"), gap).alias("tick"))
-
-    # Each play joins its own tick's group, and, as a neighbour copy, the groups of the
-    # ticks before and after it.
-    copies = plays_at.select("*", F.explode(F.array(
-        F.struct(F.col("tick").alias("group"), F.lit("own").alias("role")),
-        F.struct((F.col("tick") - 1).alias("group"), F.lit("ahead").alias("role")),
-        F.struct((F.col("tick") + 1).alias("group"), F.lit("behind").alias("role")),
-    )).alias("g")).select("*", "g.group", "g.role").drop("g")
-    in_group = Window.partitionBy("user_id", "group").orderBy("ts_ms")
-    same_time = in_group.rangeBetween(0, 0)
-    ahead = in_group.rangeBetween(1, gap)
-    # Plays at one time always share a session; they act as one point that first
-    # arrived in the earliest of their batches. The first later point within one gap
-    # arrives in batch next_batch, when the watermark is next_wm. The point's session
-    # closed before that arrival exactly when that arrival is in a later batch and
-    # next_wm already reaches ts + gap.
-    with_next = (copies.withColumn("point_batch", F.min("first_batch").over(same_time))
-                 .withColumn("next_batch", F.min("first_batch").over(ahead))
-                 .withColumn("next_wm", F.min("arrival_wm").over(ahead)))
-    closed_before = ((F.col("next_batch") > F.col("point_batch"))
-                     & (F.col("next_wm") >= F.col("ts_ms") + F.lit(gap)))
-    boundary_after = F.col("next_batch").isNull() | closed_before
-    with_next = with_next.withColumn("boundary_after", boundary_after)
-    prev_ts = F.lag("ts_ms").over(in_group)
-    prev_boundary = F.lag("boundary_after").over(in_group)
-    opens = (prev_ts.isNull() | (F.col("ts_ms") - prev_ts > F.lit(gap))
-             | (prev_boundary & (F.col("ts_ms") != prev_ts)))
-    own = (with_next.withColumn("opens", opens).where(F.col("role") == "own")
-           .select("user_id", "tick", "ts_ms", F.lit(1).alias("n"), "opens", "final_wm"))
-
-    # Stitch runs across ticks: a point belongs to the session opened by the last
-    # opening point at or before it; carry the last opener of earlier ticks forward.
-    in_tick = Window.partitionBy("user_id", "tick").orderBy("ts_ms").rowsBetween(
+    # Plays at one time always share a session, so they are one point that first arrived in
+    # the earliest of their batches. arrival_wm: the watermark when that batch started
+    # (minus infinity, read as -1, in the first batch); it only rises from batch to batch.
+    points = kept.groupBy("user_id", "ts_ms").agg(
+        F.min("batch").alias("first_batch"), F.min(F.coalesce("wm_start", F.lit(-1))).alias("arrival_wm"),
+        F.count(F.lit(1)).alias("n"), F.max("final_wm").alias("final_wm"),
+    ).withColumn("tick", tick_of(F.col("ts_ms"), gap))
+    rest_of_tick = Window.partitionBy("user_id", "tick").orderBy(F.desc("ts_ms")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    points = points.select("*", F.min("first_batch").over(rest_of_tick).alias("rest_batch"),
+                           F.min("arrival_wm").over(rest_of_tick).alias("rest_wm"))
+
+    # Each point stands in its own tick to be seen, and in the next one as a probe that sees
+    # the points up to one gap after it; those at the probe's own time come before it.
+    def place(**columns: F.Column) -> F.Column:
+        return F.struct(*(c.alias(name) for name, c in columns.items()))
+
+    nothing = F.lit(None).cast("bigint")
+    placed = points.select("*", F.inline(F.array(
+        place(group=F.col("tick"), at=F.col("ts_ms"), probe=F.lit(False),
+              seen_batch=F.col("first_batch"), seen_wm=F.col("arrival_wm")),
+        place(group=F.col("tick") + 1, at=F.col("ts_ms") + F.lit(gap), probe=F.lit(True),
+              seen_batch=nothing, seen_wm=nothing))))
+    up_to_probe = Window.partitionBy("user_id", "group").orderBy("at", "probe").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    own = own.withColumn("local_start", F.max(F.when(F.col("opens"), F.col("ts_ms"))).over(in_tick))
-    ticks = own.groupBy("user_id", "tick").agg(F.max(F.when(F.col("opens"), F.col("ts_ms"))).alias("last_open"))
-    earlier = Window.partitionBy("user_id").orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
-    carry = ticks.select("user_id", "tick", F.max("last_open").over(earlier).alias("carry_in"))
-    labelled = own.join(carry, ["user_id", "tick"], "inner").withColumn(
-        "start_ms", F.coalesce(F.col("local_start"), F.col("carry_in")))
-    sessions = labelled.groupBy("user_id", "start_ms").agg(
-        F.max("ts_ms").alias("end_ms"), F.sum("n").cast("bigint").alias("track_count"),
+    probes = placed.select(
+        "*", F.least("rest_batch", F.min("seen_batch").over(up_to_probe)).alias("next_batch"),
+        F.least("rest_wm", F.min("seen_wm").over(up_to_probe)).alias("next_wm")).where("probe")
+    # The session closed before the next point's arrival exactly when that is in a later
+    # batch, at whose start the watermark already reaches the end of the gap.
+    closed_before = (F.col("next_batch") > F.col("first_batch")) & (F.col("next_wm") >= F.col("at"))
+    ends = F.when(F.col("next_batch").isNull() | closed_before, F.col("ts_ms"))
+
+    # A point belongs to the session that ends at the first boundary at or after it, in its
+    # own tick or else in a later one.
+    onwards = Window.partitionBy("user_id", "group").orderBy(F.desc("at")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    own = probes.withColumn("ends", ends).withColumn("own_end", F.min("ends").over(onwards))
+    ticks = own.groupBy("user_id", "group").agg(F.min("ends").alias("first_end"))
+    later = Window.partitionBy("user_id").orderBy(F.desc("group")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ticks.select("user_id", "group", F.min("first_end").over(later).alias("later_end"))
+    labelled = own.join(carry, ["user_id", "group"]).withColumn("end_ms", F.coalesce("own_end", "later_end"))
+    sessions = labelled.groupBy("user_id", "end_ms").agg(
+        F.min("ts_ms").alias("start_ms"), F.sum("n").cast("bigint").alias("track_count"),
         F.max("final_wm").alias("final_wm"))
     # Sessions still open after the last batch are never emitted.
     return sessions.where(F.col("end_ms") + F.lit(gap) <= F.col("final_wm")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from cadence.operators.lateness import arrival_batch, batch_watermarks, hourly_sessions, late_plays
 from cadence.settings import DEFAULT_SESSIONS, SessionSettings
-from cadence.sources.broker import distinct_messages
+from cadence.sources.broker import distinct_messages, message_id
 from cadence.sources.handoff import parse_user_track_messages
 from cadence.sources.tables import read_table
 
@@ -19,9 +19,10 @@ SWEEP_GRACES_MS = [0, 300_000, 900_000, 3_600_000, 21_600_000, 86_400_000, 432_0
 
 def arriving_plays(messages: DataFrame) -> DataFrame:
     """Valid plays of the hand-off topic with the hourly micro-batch they arrive in."""
-    parsed = parse_user_track_messages(distinct_messages(messages))
+    parsed = parse_user_track_messages(messages)
     valid = parsed.where(F.col("reason").isNull() & F.col("user_id").isNotNull())
-    return valid.select("partition", "offset", "user_id", "ts_ms", arrival_batch("timestamp").alias("batch"))
+    plays = valid.select(*message_id(messages), "user_id", "ts_ms", arrival_batch("timestamp").alias("batch"))
+    return distinct_messages(plays).drop("topic")
 
 
 def dropped_plays(plays: DataFrame, settings: SessionSettings) -> tuple[DataFrame, Observation]:

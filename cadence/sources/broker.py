@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadence.functions.text import decode_payload
-
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+def message_id(messages: DataFrame) -> list[str]:
+    """The columns of ``messages`` that identify one."""
+    return [c for c in MESSAGE_ID if c in messages.columns]
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once.
 
@@ -27,11 +30,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates()
 
 
-def decoded_messages(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
-    """Messages with ``text``, the value decoded with ``charset``; keys are ignored."""
-    return messages.withColumn("text", decode_payload(F.col("value"), charset))
-
-
 def kafka_messages(spark: SparkSession, servers: str, topic: str, streaming: bool = False,
                    **options: str) -> DataFrame:
     """A Kafka topic from its earliest offset, with the same columns as a stored backlog.

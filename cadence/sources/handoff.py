@@ -10,15 +10,23 @@ from cadence.functions.wire import (
 )
 from cadence.operators.plays import to_user_tracks
 from cadence.schemas import TEXT_FIELDS
-from cadence.sources.broker import distinct_messages
+from cadence.sources.broker import distinct_messages, message_id
 
 # Why a play hand-off message cannot become a play, first match wins.
 USER_TRACK_REASONS = ["null value", "not json", "bad timestamp"]
 
+SESSION_COUNTS = ["user_id", "start_ms", "end_ms", "track_count"]
+
+
+def accept_repeated_fields(messages: DataFrame) -> None:
+    """Let the session read JSON objects that repeat a field name; the last value counts."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_user_track_messages(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
-    """Each message with partition, offset, user_id (the key), the play fields and
+    """Each message with its id, user_id (the key), the play fields and
     ``reason`` (null for an accepted play). Duplicates are not removed here."""
+    accept_repeated_fields(messages)
     text = decode_payload(F.col("value"), charset)
     parts = parse_user_track(text)
     reason = (
@@ -27,7 +35,7 @@ def parse_user_track_messages(messages: DataFrame, charset: str = "UTF-8") -> Da
         .when(parts["ts_ms"].isNull(), F.lit(USER_TRACK_REASONS[2]))
     )
     return messages.select(
-        "partition", "offset",
+        *message_id(messages),
         decode_payload(F.col("key"), charset).alias("user_id"),
         parts["ts_ms"].alias("ts_ms"),
         *[parts[n].alias(n) for n in TEXT_FIELDS],
@@ -36,19 +44,22 @@ def parse_user_track_messages(messages: DataFrame, charset: str = "UTF-8") -> Da
     )
 
 
-def read_user_tracks(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
+def read_user_tracks(messages: DataFrame, charset: str = "UTF-8", columns: list[str] | None = None) -> DataFrame:
     """Accepted plays of the play hand-off topic, one per distinct message.
 
-    Columns: partition, offset, user_id, ts_ms, artist_id, artist_name, track_id, track_name.
+    Columns: partition, offset and ``columns``, by default user_id, ts_ms, artist_id,
+    artist_name, track_id and track_name. Copies are dropped after parsing, so that only
+    these are shuffled.
     """
-    parsed = parse_user_track_messages(distinct_messages(messages), charset)
-    return parsed.where(F.col("reason").isNull()).drop("reason", "timestamp")
+    parsed = parse_user_track_messages(messages, charset).where(F.col("reason").isNull())
+    plays = parsed.select(*message_id(messages), *(columns or ["user_id", "ts_ms", *TEXT_FIELDS]))
+    return distinct_messages(plays).drop("topic")
 
 
 def rejected_user_tracks(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
     """Distinct messages that cannot become plays: partition, offset, reason."""
-    parsed = parse_user_track_messages(distinct_messages(messages), charset)
-    return parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    parsed = parse_user_track_messages(messages, charset).where(F.col("reason").isNotNull())
+    return distinct_messages(parsed.select(*message_id(messages), "reason")).drop("topic")
 
 
 def user_track_messages(plays: DataFrame) -> DataFrame:
@@ -61,9 +72,10 @@ def parse_session_messages(messages: DataFrame, charset: str = "UTF-8") -> DataF
     """Session messages with user_id, start_ms, end_ms from the key and the sorted
     track list from the value; ``valid`` is false for a merged-away (null) value or a
     message that does not parse."""
+    accept_repeated_fields(messages)
     key = parse_session_key(decode_payload(F.col("key"), charset))
     tracks = parse_tracks(decode_payload(F.col("value"), charset))
-    parsed = messages.select("partition", "offset", key["user_id"].alias("user_id"),
+    parsed = messages.select(*message_id(messages), key["user_id"].alias("user_id"),
                              key["start_ms"].alias("start_ms"), key["end_ms"].alias("end_ms"),
                              tracks.alias("tracks"), "timestamp")
     valid = (F.col("user_id").isNotNull() & F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()
@@ -71,16 +83,16 @@ def parse_session_messages(messages: DataFrame, charset: str = "UTF-8") -> DataF
     return parsed.withColumn("valid", valid)
 
 
-def read_session_records(messages: DataFrame, charset: str = "UTF-8") -> DataFrame:
+def read_session_records(messages: DataFrame, charset: str = "UTF-8", columns: list[str] | None = None) -> DataFrame:
     """Closed sessions from the session topic, one per distinct message.
 
-    Columns: partition, offset, user_id, start_ms, end_ms, track_count, tracks (sorted).
-    Merged-away windows (null values) are skipped.
+    Columns: partition, offset and ``columns``, by default user_id, start_ms, end_ms,
+    track_count and tracks (sorted). Merged-away windows (null values) are skipped.
     """
-    parsed = parse_session_messages(distinct_messages(messages), charset).where("valid")
-    return parsed.select("partition", "offset", "user_id", "start_ms", "end_ms",
-                         F.size("tracks").cast("bigint").alias("track_count"),
-                         F.sort_array("tracks").alias("tracks"))
+    parsed = parse_session_messages(messages, charset).where("valid")
+    counted = parsed.withColumns({"track_count": F.size("tracks").cast("bigint"), "tracks": F.sort_array("tracks")})
+    records = counted.select(*message_id(messages), *(columns or [*SESSION_COUNTS, "tracks"]))
+    return distinct_messages(records).drop("topic")
 
 
 def distinct_sessions(records: DataFrame) -> DataFrame:
@@ -118,4 +130,4 @@ def write_top_sessions(ranked_with_tracks: DataFrame, path: str, batch_id: int)
         session_key_json(F.col("user_id"), F.col("start_ms"), F.col("end_ms")).alias("key"),
         tracks_json(F.col("tracks")).alias("value"),
     )
-    return write_messages(keyed.coalesce(1), path, batch_id)
+    return write_messages(keyed, path, batch_id)

@@ -12,6 +12,7 @@ from cadence.functions.wire import parse_tracks, parse_user_track
 from cadence.operators.boards import board_history
 from cadence.plans import logs
 from cadence.settings import SessionSettings
+from cadence.sources import handoff
 from cadence.streaming import jobs, sessions as S
 
 MINUTE = 60_000
@@ -69,3 +70,11 @@ def test_a_snapshot_is_compared_across_missing_ids(spark):
     rows = [(b, r, 9) for b, n in ((1, 10), (3, 3)) for r in range(1, n + 1)]
     history = board_history(spark.createDataFrame(rows, "batch_id long, rank int, track_count long"))
     assert {r.batch_id: r.complete for r in history.collect()} == {1: True, 3: False}
+
+
+def test_repeated_field_names_in_a_play_message(spark):
+    # An invented message.
+    value = b'{"userId": "a", "track": {"timestamp": 1, "timestamp": 7, "artistId": "x"}}'
+    messages = spark.createDataFrame([(b"a", value, "t", 0, 1, None)] * 2,
+                                     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [(r.user_id, r.ts_ms, r.artist_id) for r in handoff.read_user_tracks(messages).collect()] == [("a", 7, "x")]
