@@ -3,8 +3,9 @@
 Counts of words and word pairs are gathered over the whole corpus by hash. They are kept
 in a log-frequency Bloom filter: a count's logarithm is rounded down to a level, and the
 entry is stored once for each level up to it. A reader probes level after level until one
-is missing, which gives the count back to within a factor of two. Probabilities mix the
-pair with the word alone.
+is missing, which gives the count back to within a factor of two. Small counts that do not
+fit in the filter stay in a table and are joined with the texts that need them. Probabilities
+mix the pair with the word alone.
 """
 
 from __future__ import annotations
@@ -44,16 +45,20 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
+def usual_count(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts that share a level; 0 for level 0."""
+    return np.where(level > 1, 0.75 * 2.0 ** level, level)
+
+
 def _first_place(entries: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """Where an entry's first bit for a level lies, and the step to the next ones."""
     mixed = hashing.mix(entries + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
     return mixed, (mixed >> np.uint64(32)) | np.uint64(1)
 
 
-def filter_segment(entries: np.ndarray, counts: np.ndarray, most_bits: int) -> np.ndarray:
-    """The bits of one segment, as bytes. Where all entries do not fit in ``most_bits`` at the
-    intended error rate, the smallest counts are left out."""
-    level = levels(counts)
+def filter_segment(entries: np.ndarray, level: np.ndarray, most_bits: int) -> tuple[np.ndarray, int]:
+    """The bits of one segment, as bytes, and the lowest level in it. That is 0 unless all entries
+    do not fit in ``most_bits`` at the intended error rate; then those of lower levels are left out."""
     needed = np.bincount(level, weights=level)[::-1].cumsum()[::-1] * _BITS_EACH  # by the lowest level kept
     lowest = int(np.argmax(needed <= most_bits)) if (needed <= most_bits).any() else len(needed)
     size = 1 << max(6, math.ceil(math.log2(max(1, needed[lowest] if lowest < len(needed) else 1))))
@@ -64,7 +69,7 @@ def filter_segment(entries: np.ndarray, counts: np.ndarray, most_bits: int) -> n
         for _ in range(_PROBES):
             bits[at & np.uint64(size - 1)] = True
             at = at + step
-    return np.packbits(bits, bitorder="little")
+    return np.packbits(bits, bitorder="little"), lowest
 
 
 @dataclass
@@ -74,9 +79,10 @@ class CountFilter:
     bits: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    lowest: np.ndarray
 
     def count(self, entries: np.ndarray) -> np.ndarray:
-        """About how often each entry was counted; 0 if it is not in the filter."""
+        """About how often each entry was counted; NaN if its count may be one that was left out."""
         segment = _segment(entries, len(self.starts))
         starts, masks = self.starts[segment], self.sizes[segment] - np.uint64(1)
         level = np.zeros(len(entries), np.int64)
@@ -91,7 +97,7 @@ class CountFilter:
                     left, at, step = left[there], at[there], step[there]
                 at = at + step
             level[left] = k
-        return np.where(level > 1, 0.75 * 2.0 ** level, level)
+        return np.where(level < self.lowest[segment], np.nan, usual_count(level))
 
 
 def _segment(entries: np.ndarray, n: int) -> np.ndarray:
@@ -130,7 +136,8 @@ def _counted(documents: DataFrame, buckets: int, gather_bytes: int = 16 << 20) -
 
 
 def _merged(counted: DataFrame, most_bits: int) -> DataFrame:
-    """Per segment: its part of the filter, and the exact counts of its words."""
+    """Per segment: its part of the filter with the lowest level there, the exact counts of its
+    words, and the entries that the filter leaves out with their levels."""
 
     def run(table: pa.Table) -> pa.Table:
         both = {}
@@ -142,19 +149,54 @@ def _merged(counted: DataFrame, most_bits: int) -> DataFrame:
             entries, counts = entries[by], counts[by].astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])) if len(entries) else by
             both[order] = entries[first], np.add.reduceat(counts, first) if len(first) else counts
-        bits = filter_segment(*(np.concatenate([both[1][i], both[2][i]]) for i in (0, 1)), most_bits)
+        entries, counts = (np.concatenate([both[1][i], both[2][i]]) for i in (0, 1))
+        level = levels(counts)
+        bits, lowest = filter_segment(entries, level, most_bits)
+        out = level < lowest
         return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary()),
+                         "lowest": pa.array([lowest], pa.int32()),
                          "words": pa.array([both[1][0].view(np.int64)], pa.list_(pa.int64())),
-                         "counts": pa.array([both[1][1]], pa.list_(pa.int64()))})
+                         "counts": pa.array([both[1][1]], pa.list_(pa.int64())),
+                         "left_out": pa.array([entries[out].view(np.int64)], pa.list_(pa.int64())),
+                         "levels": pa.array([level[out].astype(np.int8)], pa.list_(pa.int8()))})
 
-    return counted.groupBy("segment").applyInArrow(run, "segment int, bits binary, words array<long>, counts array<long>")
+    return counted.groupBy("segment").applyInArrow(
+        run, "segment int, bits binary, lowest int, words array<long>, counts array<long>, left_out array<long>, levels array<tinyint>")
 
 
 def _count_filter(merged: DataFrame, segments: int) -> CountFilter:
-    found = {r["segment"]: np.frombuffer(r["bits"], np.uint8) for r in merged.select("segment", "bits").toLocalIterator()}
-    parts = [found.get(k, np.zeros(8, np.uint8)) for k in range(segments)]
+    parts, lowest = [np.zeros(8, np.uint8)] * segments, np.zeros(segments, np.int64)
+    for r in merged.select("segment", "bits", "lowest").toLocalIterator():
+        parts[r["segment"]], lowest[r["segment"]] = np.frombuffer(r["bits"], np.uint8), r["lowest"]
     sizes = np.array([8 * len(p) for p in parts], np.uint64)
-    return CountFilter(np.concatenate(parts), np.cumsum(sizes) - sizes, sizes)
+    return CountFilter(np.concatenate(parts), np.cumsum(sizes) - sizes, sizes, lowest)
+
+
+def _chance(together, before, alone, pair_weight: float, total: float):
+    """Probability of a word from the counts of the pair, of the word before and of the word alone."""
+    return (together + pair_weight * (alone + 1) / 10 ** total) / (before + pair_weight)
+
+
+def _open_scores(scored: DataFrame, merged: DataFrame, pair_weight: float, total: float) -> DataFrame:
+    """Per row, the summed logarithms of the probabilities of its ``open`` tokens, whose missing
+    counts are looked up among those that the filter leaves out."""
+    rare = merged.select(F.explode(F.arrays_zip("left_out", "levels")).alias("e")).select(
+        F.col("e.left_out").alias("entry"), F.col("e.levels").alias("level"))
+    usual = F.when(F.col("level") > 1, 0.75 * F.pow(F.lit(2.0), "level")).otherwise(F.coalesce("level", F.lit(0)).cast("double"))
+
+    def looked_up(tokens: DataFrame, entry: str, count: str) -> DataFrame:
+        # Tokens that know this count get a key of their own, or they would all meet in one task.
+        key = F.coalesce(entry, F.xxhash64("row", "word", "previous", "pair"))
+        return tokens.join(rare, key == F.col("entry"), "left").withColumn(
+            count, F.when(F.col(entry).isNotNull(), usual).otherwise(F.col(count))).drop("entry", "level")
+
+    tokens = scored.select("row", F.explode("open").alias("t")).select("row", "t.*")
+    new_word = F.col("word").isNotNull() | F.col("previous").isNotNull()
+    words = looked_up(looked_up(tokens.where(new_word), "word", "alone"), "previous", "before")
+    whole = looked_up(words.unionByName(tokens.where(~new_word)), "pair", "together")
+    together = F.least("together", "before", "alone")
+    chance = _chance(together, F.col("before"), F.col("alone"), pair_weight, total)
+    return whole.groupBy("row").agg(F.sum(F.log10(chance)).alias("more_score"))
 
 
 def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, filter_bytes: int = 64 << 20,
@@ -165,7 +207,7 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
     gives one row. The model learns from all texts but those whose id has a CRC-32 that leaves
     ``held_out_fold`` modulo ``folds`` (a row without an id is learnt from). Tokens are words,
     A-Z lower-cased, and one end of each text. filter_bytes bounds the filter that is sent to
-    the workers. pair_weight: how often a word must be seen before the pair behind it counts
+    the workers; counts beyond it are joined. pair_weight: how often a word must be seen before the pair behind it counts
     as much as the next word alone.
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (add-one smoothed words, exact) and score (the bigram model).
@@ -188,7 +230,8 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
     common = words.where(F.col("n") >= least).toArrow()
     known = common["word"].to_numpy().view(np.uint64)
     by = np.argsort(known)
-    model = spark.sparkContext.broadcast((_count_filter(merged, segments), known[by], common["n"].to_numpy()[by].astype(np.float64)))
+    count_filter = _count_filter(merged, segments)
+    model = spark.sparkContext.broadcast((count_filter, known[by], common["n"].to_numpy()[by].astype(np.float64)))
     total = math.log10(train_tokens + distinct + 1)
 
     def run(batches):
@@ -203,27 +246,39 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
                 at = np.minimum(np.searchsorted(known, distinct_words), max(len(known) - 1, 0))
                 found = known[at] == distinct_words if len(known) else np.zeros(len(at), bool)
                 exact = np.where(found, seen[at], 0.0) if len(known) else np.zeros(len(at))
-                alone = counts_of.count(distinct_words)[place]
+                alone = counts_of.count(distinct_words)
+                alone = np.where(np.isnan(alone) & found, usual_count(levels(exact)), alone)[place]
                 before = np.concatenate([[0.0], alone[:-1]])
                 before[ends - counts] = alone[ends - 1]  # the end of a text also comes before its first word
-                together = np.minimum(counts_of.count(pair), np.minimum(before, alone))
-                chance = (together + pair_weight * (alone + 1) / 10 ** total) / (before + pair_weight)
-                rare = ~found[place]
+                previous = np.concatenate([[END], word[:-1]])
+                together = counts_of.count(pair)
+                chance = _chance(np.minimum(together, np.minimum(before, alone)), before, alone, pair_weight, total)
+                rare, unsure = ~found[place], np.isnan(chance)
                 here = batch.slice(texts.first, len(counts))
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums(rare.astype(np.int64)))]).astype(np.int32)),
-                                                 pa.array(word[rare].view(np.int64)))
+                lists = lambda chosen, values: pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(sums(chosen.astype(np.int64)))]).astype(np.int32)), values)
+                missing = [pa.array(entry[unsure].view(np.int64), mask=~np.isnan(count[unsure]))
+                           for entry, count in ((word, alone), (previous, before), (pair, together))]
+                counted = [pa.array(count[unsure]) for count in (alone, before, together)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(counts)) + number), here["doc_id"].cast(pa.int64()), here["held_out"],
                      pa.array(counts), pa.array(sums(found[place].astype(np.int64))),
-                     pa.array(sums(np.log10(exact + 1)[place]) - counts * total), pa.array(sums(np.log10(chance))), lists],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                     pa.array(sums(np.log10(exact + 1)[place]) - counts * total), pa.array(sums(np.log10(np.where(unsure, 1.0, chance)))),
+                     lists(rare, pa.array(word[rare].view(np.int64))),
+                     lists(unsure, pa.StructArray.from_arrays(missing + counted, ["word", "previous", "pair", "alone", "before", "together"]))],
+                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "open"])
                 number += len(counts)
 
     scored = saved(rows.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
-                                        "base_score double, score double, rare array<long>"), "text-scores")
+                                        "base_score double, score double, rare array<long>, open array<struct<word long, previous long, "
+                                        "pair long, alone double, before double, together double>>"), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word")
     more = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
-    return scored.join(more, "row", "left").select(
+    joined, score = scored.join(more, "row", "left"), F.col("score")
+    if count_filter.lowest.any():
+        joined = joined.join(_open_scores(scored, merged, pair_weight, total), "row", "left")
+        score = score + F.coalesce("more_score", F.lit(0.0))
+    return joined.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), score.alias("score"))

@@ -113,6 +113,22 @@ def test_scores_have_exact_word_counts_and_prefer_seen_text(documents):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_scores_use_the_counts_that_the_filter_has_no_room_for(documents):
+    whole, none = (by_id(text_scores.text_scores(documents, filter_bytes=n)) for n in (64 << 20, 1))
+    tokens = {i: [*WORDS.findall((t or "").lower()), None] for i, t in enumerate(texts())}
+    learnt = [t for i, t in tokens.items() if not whole[i].held_out]
+    words, pairs = Counter(w for t in learnt for w in t), Counter(p for t in learnt for p in zip([None, *t], t, strict=False))
+    total = sum(words.values()) + len(words) + 1
+    usual = lambda n: 0.75 * 2 ** n.bit_length() if n > 1 else n
+    for i, t in tokens.items():
+        score = 0
+        for a, b in zip([None, *t], t, strict=False):
+            before, alone = usual(words[a]), usual(words[b])
+            score += math.log10((min(usual(pairs[a, b]), before, alone) + 500 * (alone + 1) / total) / (before + 500))
+        assert none[i].score == pytest.approx(score)
+        assert whole[i].score == pytest.approx(score, rel=0.02)
+
+
 def test_url_rules_and_models(spark):
     urls = [f"https://{h}.example.{d}/{p}/{k}" for k in range(60) for h, d, p in
             (("good", "net", "en"), ("casino", "net", "fr"), ("good", "org", "fr"), ("casino", "com", "de"))]
