@@ -60,23 +60,22 @@ def character_windows(urls: DataFrame, order: int) -> DataFrame:
     return at.withColumn("seen", seen).drop("address", "place")
 
 
-def train(labelled: DataFrame, order: int = 5, smoothing: float = 2.0, most: int = 200_000) -> DataFrame:
+def train(labelled: DataFrame, order: int = 5, smoothing: float = 2.0) -> DataFrame:
     """Log-likelihood ratios of character windows from URLs with a verdict.
 
     labelled: ``address`` and ``allowed``. Each window of one to ``order + 1`` characters gets
     its probability given the characters before the last one, mixed with that of the next
     shorter window (weight ``smoothing``), under either verdict. Returns window and ratio for
-    the ``most`` frequent windows, which bounds the size of the model.
+    every window. The model is a table to join with, so its size needs no bound.
     """
     full = character_windows(labelled, order).groupBy("seen").agg(
         F.count_if("allowed").alias("yes"), F.count_if(~F.col("allowed")).alias("no"))
     ends = full.withColumn("window", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("seen")), lambda n: F.right("seen", n))))
-    counts = ends.groupBy("window").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    top = saved(counts.orderBy(F.desc(F.col("yes") + F.col("no")), "window").limit(most), "url-windows")
-    contexts = top.groupBy(F.expr("left(window, length(window) - 1)").alias("context")).agg(
+    counts = saved(ends.groupBy("window").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")), "url-windows")
+    contexts = counts.groupBy(F.expr("left(window, length(window) - 1)").alias("context")).agg(
         F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
-    known = top.withColumn("context", F.expr("left(window, length(window) - 1)")).join(contexts, "context")
+    known = counts.withColumn("context", F.expr("left(window, length(window) - 1)")).join(contexts, "context")
     # Shorter windows first: each length takes its back-off probability from the one before.
     shorter = None
     for length in range(1, order + 2):

@@ -142,6 +142,14 @@ def test_url_rules_and_models(spark):
     assert rows[243].score < rows[244].score
 
 
+def test_url_models_keep_every_window(spark):
+    addresses = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(5000)]
+    padded = [f"^{a}$" for a in addresses]
+    windows = {a[max(0, end - n):end] for a in padded for end in range(2, len(a) + 1) for n in range(1, 7)}
+    labelled = spark.createDataFrame([(a, i % 2 == 0) for i, a in enumerate(addresses)], "address string, allowed boolean")
+    assert url_filter.train(labelled).count() == len(windows) > 200_000
+
+
 def test_licenses_match_after_normalising(spark):
     mit = licenses.TEXTS["MIT"].upper().replace(",", " ,")
     rows = [(1, f"Copyright (c) 2020 A. Person\n\n{mit}"), (2, "Some prose.\nThis work is licenced under CC BY 4.0"), (3, None)]
