@@ -103,7 +103,8 @@ def limits(measured: DataFrame, reach: float = 10.0, min_docs: int = 200) -> Dat
 
     It lies ``reach`` times the usual spread (median less the 5th percentile, or the least
     spread) above the median. A source with fewer than ``min_docs`` documents takes the
-    limits of its language, whose sketches are merged from those of its sources.
+    limits of its language, and one whose language has fewer, too, those of the whole corpus.
+    Their sketches are merged from those of the sources.
     """
 
     def high(sketch: str, least: float) -> Column:
@@ -113,10 +114,12 @@ def limits(measured: DataFrame, reach: float = 10.0, min_docs: int = 200) -> Dat
     by_source = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SPREADS))
     by_language = by_source.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in SPREADS))
-    both = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(
-        F.when(F.col("n") >= min_docs, high(m, least)).otherwise(high(f"whole_{m}", least)).alias(f"limit_{m}")
+        F.sum("n").alias("whole_n"), *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in SPREADS))
+    corpus = by_source.agg(*(F.kll_merge_agg_double(m).alias(f"corpus_{m}") for m in SPREADS))
+    groups = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("whole_lang"))).crossJoin(F.broadcast(corpus))
+    return groups.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(
+        F.when(F.col("n") >= min_docs, high(m, least)).when(F.col("whole_n") >= min_docs, high(f"whole_{m}", least))
+        .otherwise(high(f"corpus_{m}", least)).alias(f"limit_{m}")
         for m, least in SPREADS.items()))
 
 

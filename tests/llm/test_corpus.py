@@ -102,6 +102,14 @@ def test_quality_counts(documents):
         assert not (r.kept and len(words) < 10)
 
 
+def test_small_languages_are_judged_by_the_whole_corpus(spark):
+    plain = "one two three four five six seven eight nine ten eleven twelve"
+    symbols = " ".join(f"{w} $$$$" for w in plain.split())  # made up for this test
+    rows = [(i, plain, "en", "s") for i in range(300)] + [(300, symbols, "xx", "s"), (301, plain, "xx", "s"), (302, symbols, "yy", "s")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"])
+    assert [r.doc_id for r in judged.where("NOT kept").select("document.doc_id").orderBy("doc_id").collect()] == [300, 302]
+
+
 def test_scores_have_exact_word_counts_and_prefer_seen_text(documents):
     found = by_id(text_scores.text_scores(documents))
     tokens = {i: [*WORDS.findall((t or "").lower()), None] for i, t in enumerate(texts())}
