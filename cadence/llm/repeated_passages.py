@@ -7,6 +7,8 @@
    whose windows they represent are brought together by anchor.
 3. There the windows are put in suffix order. Equal ones are then neighbours, found by the
    common prefix of adjacent suffixes, and are removed from all but the smallest document.
+   Where an anchor is so common that its stretches are too many for one task, each window goes
+   by a hash of its own instead, which spreads them over all tasks.
 
 Texts that are equal as a whole are settled by their digests beforehand.
 """
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cadence.llm import hashing
 from cadence.llm.corpus import bucket_count, saved, text_or_empty
@@ -173,6 +175,29 @@ def repeated_windows(pieces: Pieces, length: int) -> np.ndarray:
     return np.stack([pieces.doc[own], pieces.text[own], at[first] + shift, at[last] + shift + length], 1)
 
 
+def common_windows(pieces: Pieces, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and span of each window of the pieces, and the spans of those that also occur in a
+    smaller document here. Only the others are among the first."""
+    ends = np.cumsum(pieces.size)
+    count = pieces.size - length + 1
+    piece = np.repeat(np.arange(len(count)), count)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+    at = (ends - pieces.size)[piece] + within
+    window = hashing.range_hashes(hashing.range_sums(pieces.data), at, at + length).view(np.int64)
+    doc, text, start = pieces.doc[piece], pieces.text[piece], pieces.start[piece] + within
+    by = np.argsort(window, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], np.diff(window[by]) != 0]))
+    least = np.empty_like(doc)
+    least[by] = np.repeat(np.minimum.reduceat(doc[by], first), np.diff(np.append(first, len(by))))
+    rest, later = np.flatnonzero(doc == least), np.flatnonzero(doc > least)
+    # Neighbouring windows of one piece make one span.
+    new = np.ones(len(later), bool)
+    new[1:] = (np.diff(later) > 1) | (np.diff(piece[later]) > 0)
+    head, tail = later[new], later[np.append(new[1:], True)] if len(later) else later
+    return (np.stack([window[rest], doc[rest], text[rest], start[rest], start[rest] + length], 1),
+            np.stack([doc[head], text[head], start[head], start[tail] + length], 1))
+
+
 _SPANS = "doc_id long, text_hash long, start long, stop long"
 
 
@@ -196,7 +221,7 @@ def _repeated_pieces(chunk: hashing.Texts, batch: pa.RecordBatch, length: int, s
                   first - chunk.starts[text], size, data)
 
 
-def _spans(texts: DataFrame, segments: int, length: int) -> DataFrame:
+def _spans(texts: DataFrame, segments: int, length: int, segment_bytes: int) -> DataFrame:
     """Byte spans to remove. texts: doc_id, text_hash, text and keys, its repeated anchors."""
     shift = _KEY_BITS - (segments.bit_length() - 1)
     names = ["segment", "docs", "texts", "starts", "sizes", "data"]
@@ -244,10 +269,30 @@ def _spans(texts: DataFrame, segments: int, length: int) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pydict(_span_table(np.stack([numbers(batch[c]) for c in names[1:5]], 1)))
 
+    def cut_up(batches):
+        """The windows of large segments; those without a hash are spans to remove already."""
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1)
+                doc, text, start, size = (numbers(row[c]) for c in names[1:5])
+                data = np.frombuffer(row["data"][0].as_py(), np.uint8)
+                windows, spans = common_windows(Pieces(doc, doc, doc, text, start, size, data), length)
+                yield pa.RecordBatch.from_pydict({"window": pa.array(windows[:, 0])} | _span_table(windows[:, 1:]))
+                yield pa.RecordBatch.from_pydict({"window": pa.nulls(len(spans), pa.int64())} | _span_table(spans))
+
     schema = "segment int, docs binary, texts binary, starts binary, sizes binary, data binary"
     pieces = saved(texts.select("doc_id", "text_hash", "text", "keys").mapInArrow(gather, schema), "passage-pieces")
-    found = pieces.where("segment >= 0").groupBy("segment").applyInArrow(compare, _SPANS)
-    return found.unionByName(pieces.where("segment < 0").mapInArrow(settled, _SPANS))
+    large = [r["segment"] for r in pieces.where("segment >= 0").groupBy("segment").agg(
+        F.sum(F.octet_length("data")).alias("size")).where(F.col("size") > segment_bytes).collect()]
+    is_large = F.col("segment").isin(large)
+    found = pieces.where((F.col("segment") >= 0) & ~is_large).groupBy("segment").applyInArrow(compare, _SPANS)
+    found = found.unionByName(pieces.where("segment < 0").mapInArrow(settled, _SPANS))
+    if not large:
+        return found
+    windows = saved(pieces.where(is_large).mapInArrow(cut_up, f"window long, {_SPANS}"), "passage-windows")
+    least = F.min("doc_id").over(Window.partitionBy("window"))
+    later = windows.where("window IS NOT NULL").withColumn("least", least).where("doc_id > least")
+    return found.unionByName(later.drop("window", "least")).unionByName(windows.where("window IS NULL").drop("window"))
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -275,14 +320,15 @@ def _cut(texts: DataFrame) -> DataFrame:
         run, "cut_id long, cut_hash long, removed long, spans long, cut_sha256 string, cut_text string")
 
 
-def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
+def repeated_passages(documents: DataFrame, length: int = 50, segment_bytes: int = 8 << 20) -> DataFrame:
     """Removes from every text each byte that a string of ``length`` bytes covers which also
     starts in a document with a smaller id.
 
     documents: columns ``doc_id`` and ``text``; others are ignored and a null text counts as
     empty. Texts are compared as UTF-8 bytes as they came in, and no match crosses from one
     to another. Rows with the same id count as one document; a row without an id loses and
-    takes nothing. length: 24 to 56.
+    takes nothing. length: 24 to 56. segment_bytes: how much text one task compares in suffix
+    order; more than that with an anchor in common is compared window by window.
     Returns doc_id, text_hash, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the
     bytes that stay) and kept_text (null where nothing is removed; a character that has lost
     some of its bytes goes as a whole). Each row gives one row.
@@ -300,7 +346,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     keys = anchors.groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
     chosen = first.join(keys, "text_hash").select(F.col("first_id").alias("doc_id"), "text_hash", "keys")
     open_texts = saved(texts.join(chosen, ["doc_id", "text_hash"]), "open-texts")
-    spans = _spans(open_texts, fine, length).groupBy("doc_id", "text_hash").agg(
+    spans = _spans(open_texts, fine, length, segment_bytes).groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     cut = _cut(open_texts.drop("keys").join(spans, ["doc_id", "text_hash"]))
     rows = sketches.join(first.select("sha256", "first_id"), "sha256", "left").join(
