@@ -7,6 +7,9 @@ text is looked up among the digests of the known ones.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cadence.llm.corpus import text_or_empty
@@ -33,7 +36,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
-#: Whole licence texts, without their copyright lines.
+#: Short licence texts, without their copyright lines. Those of the folder license_texts come on top.
 TEXTS = {
     "MIT": f"{_GRANT_MIT}\n\n{_NOTICE_MIT}\n\n{_WARRANTY_MIT}",
     "MIT-0": f"{_GRANT_MIT.rsplit(',', 1)[0]}.\n\n{_WARRANTY_MIT}",
@@ -68,21 +71,62 @@ NOTICES = [f"{subject}{verb} under {the}{{}}."
            for subject in ("", "This work is ", "This software is ", "This project is ", "This file is ")
            for verb in ("licensed", "released", "distributed") for the in ("", "the ", "the terms of the ")]
 
+#: Standard headers of source files, whole or by the line that names the licence.
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License")',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with'
+        " the License. You may obtain a copy of the License at",
+        "The ASF licenses this file to You under the Apache License, Version 2.0",
+        'to you under the Apache License, Version 2.0 (the "License")', "to you under the Apache License, Version 2.0 (the"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
+        f" distributed with this file, You can obtain one at {site}://mozilla.org/MPL/2.0/." for site in ("http", "https")],
+    **{f"{key}-{version}.0": [
+        f"{subject} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+        f" {terms.format(version)}" for subject in ("This program", "This library", "This file", "This software")
+        for terms in ("as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.",
+                      "as published by the Free Software Foundation, version {}.",
+                      "version {} as published by the Free Software Foundation.",
+                      "as published by the Free Software Foundation; version {} of the License.")]
+       for key, name, version in (("GPL", "General", 2), ("GPL", "General", 3), ("LGPL", "Lesser General", 3), ("AGPL", "Affero General", 3))},
+}
+
 
 def normalized(text: Column) -> Column:
     """``text`` without copyright lines, in lower case, words parted by single spaces, with
     equivalent spellings made equal."""
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|\(c\)|©|all rights reserved)[^\n]*$", "")
+    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*((copyright|\(c\)|©)[^\n]*(\d{4}|yyyy|\(c\)|©|all rights reserved)[^\n]*"
+                                  r"|all rights reserved[^\p{L}\n]*)$", "")
     text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, usual in SAME_WORDS.items():
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
     return F.trim(text)
 
 
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence and text of every whole licence, in the forms in which they are common: with and
+    without a title, list numbers, and what follows the terms."""
+    files = [f for f in (resources.files("cadence.llm") / "license_texts").iterdir() if f.name.endswith(".txt")]
+    found = []
+    for key, text in [*TEXTS.items(), *((f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files)]:
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = {text, terms, terms + end}
+        if len(text) < 3000:
+            forms |= {re.sub(r"(?m)^\s*\d\.\s", "* ", text)}
+            titles = [f"{the}{name}{short}" for name in NAMES.get(key, [f"{key} License"]) for the in ("", "The ") for short in ("", f" ({key})")]
+            forms |= {f"{title}\n\n{form}" for title in titles for form in forms}
+        found += [(key, form) for form in sorted(forms)]
+    return found
+
+
 def known_texts(spark: SparkSession) -> DataFrame:
     """The licences that this module knows: license_id and text, whole texts and notices."""
     notices = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
-    return spark.createDataFrame([*TEXTS.items(), *notices], "license_id string, text string")
+    notices += [(key, header) for key, headers in HEADERS.items() for header in headers]
+    notices += [(key, f"SPDX-License-Identifier: {key}{later}") for key in {**TEXTS, **NAMES}
+                for later in ("", *(("-only", "-or-later") if "GPL" in key else ()))]
+    return spark.createDataFrame([*whole_texts(), *notices], "license_id string, text string")
 
 
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,14 +135,14 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     documents: columns ``doc_id`` and ``text`` (null: empty); others are ignored and rows that
     repeat an id share one result. known: ``license_id`` and ``text``; of equal texts the
     smallest id counts. The whole text, each paragraph and each line are looked up as whole
-    texts of their own. Returns doc_id, whole_text (the licence that the document is, else
+    texts of their own; lines without letters and digits part paragraphs, too. Returns doc_id, whole_text (the licence that the document is, else
     null) and notices (the licences of its lines and paragraphs, ascending).
     """
     digest = F.sha2(normalized(text_or_empty()), 256)
     table = known.where(normalized(text_or_empty()) != "").groupBy(digest.alias("digest")).agg(F.min("license_id").alias("license_id"))
     text = text_or_empty()
     # A licence or notice always names rights or a licence; other lines need no digest.
-    parts = F.array_distinct(F.filter(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n")),
+    parts = F.array_distinct(F.filter(F.concat(F.split(text, r"\n"), F.split(text, r"\n\s*\n"), F.split(text, r"\n[^\p{L}\p{N}\n]*\n")),
                                       lambda x: x.rlike(r"(?i)licen[sc]|released|distribut|permission")))
     whole = documents.select("doc_id", F.lit(True).alias("is_whole"), text.alias("text"))
     lines = documents.select("doc_id", F.lit(False).alias("is_whole"), F.explode(parts).alias("text"))

@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -166,6 +167,32 @@ def test_licenses_match_after_normalising(spark):
     assert {r.doc_id: (r.whole_text, r.notices) for r in found} == {1: ("MIT", []), 2: (None, ["CC-BY-4.0"]), 3: (None, [])}
 
 
+def test_whole_licenses_and_file_headers_are_known(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    apache = (folder / "Apache-2.0.txt").read_text().replace("[yyyy] [name of copyright owner]", "2020 A. Person")
+    bsd = (folder / "BSD-3-Clause.txt").read_text().replace("<year> <owner>", "2020, A. Person\nAll rights reserved.")
+    gpl = (folder / "GPL-3.0.txt").read_text()
+    # The headers below are the usual ones around code made up for this test.
+    header = """# Copyright 2020 A. Person
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+x = 1"""
+    gnu = """/* Copyright (C) 2020 A. Person
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More. */"""
+    rows = [apache, f"BSD 3-Clause License\n\n{bsd}", gpl, header, gnu, "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;"]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), licenses.known_texts(spark))
+    found = {r.doc_id: r for r in found.collect()}
+    assert [found[i].whole_text for i in range(6)] == ["Apache-2.0", "BSD-3-Clause", "GPL-3.0", None, None, None]
+    assert [found[i].notices for i in (3, 4, 5)] == [["Apache-2.0"], ["GPL-3.0"], ["GPL-2.0"]]
+
+
 @needs_tokenizers
 def test_packed_sequences_hold_every_id_once(documents):
     from tokenizers import Tokenizer
