@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadence.llm import byte_bpe, exact_copies, licenses, near_copies, packing, quality, repeated_passages, text_scores, token_files, url_filter
+from cadence.llm import (byte_bpe, exact_copies, licenses, near_copies, packing, quality, repeated_passages, repeated_wording, text_scores,
+                         token_files, url_filter)
 from cadence.sources.tables import new_run_dir, read_table
 
 
@@ -72,3 +73,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without passages that an earlier one holds."""
     return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents")).drop("text_hash", "kept_text")
+
+
+def wording_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without runs of words that stand somewhere before."""
+    return repeated_wording.repeated_wording(read_table(spark, tables_dir, "documents")).drop("kept_text")
