@@ -87,12 +87,12 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: Texts, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word (run of bytes other than ASCII white space), A-Z lower-cased,
-    and the number of words of each text."""
+def word_hashes(texts: Texts, lower: bool = True, breaks: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, A-Z lower-cased, and the number of words of each text. Words are runs of
+    bytes for which ``breaks`` is false; by default, other than ASCII white space."""
     data = _LOWER[texts.data] if lower else texts.data
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(breaks[data], out=inside[:-1])
     edge = inside.copy()
     edge[1:] &= ~inside[:-1]
     border = texts.starts[texts.starts < len(data)]

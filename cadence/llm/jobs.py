@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadence.llm import (byte_bpe, exact_copies, licenses, near_copies, packing, quality, repeated_passages, repeated_wording, text_scores,
-                         token_files, url_filter)
+from cadence.llm import (byte_bpe, exact_copies, lexical_search, licenses, near_copies, packing, quality, repeated_passages,
+                         repeated_wording, text_scores, token_files, url_filter)
 from cadence.sources.tables import new_run_dir, read_table
 
 
@@ -78,3 +78,8 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wording_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without runs of words that stand somewhere before."""
     return repeated_wording.repeated_wording(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most terms with each benchmark item, to find leaked ones."""
+    return lexical_search.lexical_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
