@@ -109,8 +109,7 @@ def _leading_classes(classes: DataFrame, terms: np.ndarray, sizes: np.ndarray, w
         item, score, ids, _ = best(item, score, ids)
         yield pa.RecordBatch.from_arrays([pa.array(asked[item]), pa.array(score), pa.array(ids, pa.list_(pa.int64()))], ["item", "score", "ids"])
 
-    return classes.mapInArrow(run, "item long, score long, ids array<long>") if len(asked) else classes.sparkSession.createDataFrame(
-        [], "item long, score long, ids array<long>")
+    return classes.mapInArrow(run, "item long, score long, ids array<long>")
 
 
 def _search(documents: DataFrame, items: list[str], limit: int) -> DataFrame:
@@ -153,13 +152,12 @@ def lexical_search(documents: DataFrame, items: DataFrame, limit: int = 20) -> D
     asked = items.select("item_id", text_or_empty().alias("text")).distinct()
     blocks = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     asked = saved(asked.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "search-items")
-    kind, out = asked.schema["item_id"].dataType.simpleString(), None
+    kind = asked.schema["item_id"].dataType.simpleString()
+    out = spark.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")
     for block in range(blocks):
         rows = asked.where(F.col("block") == block).collect()
-        if not rows and out is not None:
-            continue
-        found = _search(documents, [r["text"] for r in rows], limit)
-        names = spark.createDataFrame([(k, r["item_id"]) for k, r in enumerate(rows)], f"item long, item_id {kind}")
-        found = found.join(names, "item").select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
-        out = found if out is None else out.unionByName(found)
+        if rows:
+            names = spark.createDataFrame([(k, r["item_id"]) for k, r in enumerate(rows)], f"item long, item_id {kind}")
+            found = _search(documents, [r["text"] for r in rows], limit).join(names, "item")
+            out = out.unionByName(found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
     return out
