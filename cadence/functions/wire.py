@@ -30,25 +30,32 @@ def non_negative_integer(text: Column) -> Column:
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
-def _single_value(text: Column) -> Column:
-    """``text`` parsed as the only element of a JSON array; null if it is not one JSON value.
+def json_document(text: Column) -> Column:
+    """``text`` parsed as the elements of a JSON array; null if it is not JSON.
 
-    A parser stops behind the first value, so that text after it would go unnoticed.
+    A parser stops behind the first value, so that text after it would go unnoticed; here it
+    makes a second element or breaks the array.
     """
-    doc = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(doc, "$[1]", "variant").isNull(), doc)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def parse_user_track(text: Column) -> dict[str, Column]:
-    """Pieces of a play hand-off value: whether it is a JSON object, the raw timestamp
-    text and the four text fields (missing or null fields become empty strings)."""
-    doc = _single_value(text)
-    is_object = doc.isNotNull() & text.rlike(_OBJECT_START)
+def is_single(doc: Column) -> Column:
+    """Whether the text of a :func:`json_document` was exactly one JSON value."""
+    return doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull()
+
+
+def parse_user_track(text: Column, doc: Column) -> dict[str, Column]:
+    """Pieces of a play hand-off value: whether it is a JSON object, its timestamp and the four
+    text fields (missing or null fields become empty strings).
+
+    ``doc`` is the column that holds ``json_document(text)``. It is taken as a column because
+    each piece would parse the text again if given the expression.
+    """
+    is_object = is_single(doc) & text.rlike(_OBJECT_START)
     stamp = F.try_variant_get(doc, "$[0].track.timestamp", "variant")
-    kind = F.schema_of_variant(stamp)
     # An integer token, or a string of digits; fractions, exponents and signs are refused.
-    stamp_text = F.when(kind.isin("BIGINT", "STRING"), F.try_variant_get(doc, "$[0].track.timestamp", "string"))
-    out = {"is_object": is_object, "timestamp_text": stamp_text, "ts_ms": non_negative_integer(stamp_text)}
+    stamp_text = F.when(F.schema_of_variant(stamp).isin("BIGINT", "STRING"), stamp.cast("string"))
+    out = {"is_object": is_object, "ts_ms": non_negative_integer(stamp_text)}
     for name in TEXT_FIELDS:
         out[name] = F.coalesce(
             F.try_variant_get(doc, f"$[0].track.{WIRE_NAMES[name]}", "string"), F.lit(""))
@@ -75,9 +82,8 @@ def tracks_json(tracks: Column) -> Column:
     return F.to_json(wire, {"ignoreNullFields": "false"})
 
 
-def parse_session_key(text: Column) -> dict[str, Column]:
-    """user_id, start_ms and end_ms from a session-id key; nulls where they do not parse."""
-    doc = F.try_parse_json(text)
+def parse_session_key(doc: Column) -> dict[str, Column]:
+    """user_id, start_ms and end_ms from a session-id key, a variant; nulls where they do not parse."""
     return {
         "user_id": F.when(F.try_variant_get(doc, "$.userId", "variant").isNotNull()
                           & (F.schema_of_variant(F.try_variant_get(doc, "$.userId", "variant")) == "STRING"),
@@ -97,10 +103,12 @@ def parse_tracks(text: Column) -> Column:
     """An array of track structs from a JSON array of track objects.
 
     Null when the text is not a JSON array. Missing or null text fields become empty
-    strings; a timestamp that is not an integer becomes null.
+    strings; a timestamp that is not an integer becomes null. Every element counts as a track.
     """
-    wire = F.from_json(text, T.ArrayType(WIRE_TRACK))
-    is_array = text.rlike(r"\A[ \t\r\n]*\[") & _single_value(text).isNotNull()
+    # A single element that is no object makes the whole array null; such arrays are read one by one.
+    each = F.transform(F.from_json(text, T.ArrayType(T.StringType())), lambda e: F.from_json(e, WIRE_TRACK))
+    wire = F.coalesce(F.from_json(text, T.ArrayType(WIRE_TRACK)), each)
+    is_array = text.rlike(r"\A[ \t\r\n]*\[") & is_single(json_document(text))
 
     def to_track(t):
         fields = [non_negative_integer(t["timestamp"]).alias("ts_ms")]

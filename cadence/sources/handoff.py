@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cadence.functions.text import decode_payload
 from cadence.functions.wire import (
-    parse_session_key, parse_tracks, parse_user_track, session_key_json, tracks_json, user_track_json,
+    json_document, parse_session_key, parse_tracks, parse_user_track, session_key_json, tracks_json, user_track_json,
 )
 from cadence.operators.plays import to_user_tracks
 from cadence.schemas import TEXT_FIELDS
@@ -27,15 +27,20 @@ def parse_user_track_messages(messages: DataFrame, charset: str = "UTF-8") -> Da
     """Each message with its id, user_id (the key), the play fields and
     ``reason`` (null for an accepted play). Duplicates are not removed here."""
     accept_repeated_fields(messages)
+    ids = message_id(messages)
     text = decode_payload(F.col("value"), charset)
-    parts = parse_user_track(text)
+    # Generated as a row, each value is parsed once. As a plain expression the optimizer would copy
+    # the parse into every column and filter that uses it.
+    once = F.inline(F.array(F.struct(text.alias("text"), json_document(text).alias("doc"))))
+    parsed = messages.select(*ids, "timestamp", "key", once)
+    parts = parse_user_track(F.col("text"), F.col("doc"))
     reason = (
-        F.when(F.col("value").isNull(), F.lit(USER_TRACK_REASONS[0]))
+        F.when(F.col("text").isNull(), F.lit(USER_TRACK_REASONS[0]))
         .when(~parts["is_object"], F.lit(USER_TRACK_REASONS[1]))
         .when(parts["ts_ms"].isNull(), F.lit(USER_TRACK_REASONS[2]))
     )
-    return messages.select(
-        *message_id(messages),
+    return parsed.select(
+        *ids,
         decode_payload(F.col("key"), charset).alias("user_id"),
         parts["ts_ms"].alias("ts_ms"),
         *[parts[n].alias(n) for n in TEXT_FIELDS],
@@ -73,11 +78,12 @@ def parse_session_messages(messages: DataFrame, charset: str = "UTF-8") -> DataF
     track list from the value; ``valid`` is false for a merged-away (null) value or a
     message that does not parse."""
     accept_repeated_fields(messages)
-    key = parse_session_key(decode_payload(F.col("key"), charset))
-    tracks = parse_tracks(decode_payload(F.col("value"), charset))
-    parsed = messages.select(*message_id(messages), key["user_id"].alias("user_id"),
-                             key["start_ms"].alias("start_ms"), key["end_ms"].alias("end_ms"),
-                             tracks.alias("tracks"), "timestamp")
+    once = F.inline(F.array(F.struct(  # a generated row, as in parse_user_track_messages
+        F.try_parse_json(decode_payload(F.col("key"), charset)).alias("id"),
+        parse_tracks(decode_payload(F.col("value"), charset)).alias("tracks"))))
+    key = parse_session_key(F.col("id"))
+    parsed = messages.select(*message_id(messages), "timestamp", once).select(
+        *message_id(messages), *(c.alias(name) for name, c in key.items()), "tracks", "timestamp")
     valid = (F.col("user_id").isNotNull() & F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()
              & F.col("tracks").isNotNull())
     return parsed.withColumn("valid", valid)

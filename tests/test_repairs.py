@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.functions.wire import parse_tracks, parse_user_track
+from cadence.functions.wire import json_document, parse_tracks, parse_user_track
 from cadence.operators.boards import board_history
 from cadence.plans import logs
 from cadence.settings import SessionSettings
@@ -59,8 +59,8 @@ def test_json_with_text_behind_it_is_refused(spark):
     # Made-up messages: whole, with text behind the object, and with a line break in the digits.
     track = '{"userId": "u", "track": {"timestamp": %s}}'
     rows = [(track % "5",), (track % "5" + " x",), (track % "5" + ", 1",), (track % '"5\\n"',)]
-    parts = parse_user_track(F.col("v"))
-    found = spark.createDataFrame(rows, "v string").select(parts["is_object"].alias("o"), parts["ts_ms"].alias("t")).collect()
+    parts = parse_user_track(F.col("v"), F.col("doc"))
+    found = spark.createDataFrame(rows, "v string").withColumn("doc", json_document(F.col("v"))).select(parts["is_object"].alias("o"), parts["ts_ms"].alias("t")).collect()
     assert [(bool(r.o), r.t if r.o else None) for r in found] == [(True, 5), (False, None), (False, None), (True, None)]
     lists = spark.createDataFrame([('[{"timestamp": 1}]',), ('[{"timestamp": 1}] x',)], "v string")
     assert [r.t is not None for r in lists.select(parse_tracks(F.col("v")).alias("t")).collect()] == [True, False]
