@@ -36,6 +36,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work folder."""
     return f"{work_root(spark)}/cadence/{job}-{uuid.uuid4().hex[:12]}"
