@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from cadence.operators.lateness import arrival_batch, batch_watermarks, hourly_sessions, late_plays
+from cadence.operators.sessionize import session_counts
 from cadence.settings import DEFAULT_SESSIONS, SessionSettings
 from cadence.sources.broker import distinct_messages, message_id
 from cadence.sources.handoff import parse_user_track_messages
-from cadence.sources.tables import read_table
+from cadence.sources.tables import checkpointed, read_table
 
 GRACE_15_MIN = SessionSettings(grace=15 * 60_000)
 # Grace periods compared by the sweep, in milliseconds: none, 5 and 15 minutes, 1 and
@@ -51,6 +52,25 @@ def stream_sessions_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_sessions(plays, GRACE_15_MIN)
 
 
+def session_corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
+    """What turns the ``published`` sessions into the ``complete`` ones: user_id, start_ms, end_ms, action
+    (``add``, ``replace`` or ``withdraw``), published_count and true_count. Equal sessions need nothing."""
+    sides = [frame.select("user_id", "start_ms", "end_ms", F.col("track_count").alias(name))
+             for frame, name in ((published, "published_count"), (complete, "true_count"))]
+    action = (F.when(F.col("true_count").isNull(), "withdraw").when(F.col("published_count").isNull(), "add").otherwise("replace"))
+    both = sides[0].join(sides[1], ["user_id", "start_ms", "end_ms"], "full")
+    return both.where(~F.col("published_count").eqNullSafe(F.col("true_count"))).select(
+        "user_id", "start_ms", "end_ms", action.alias("action"), "published_count", "true_count")
+
+
+def late_session_corrections(spark: SparkSession, tables_dir: str, settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
+    """Corrections that bring the hourly stream's sessions in line with the complete history."""
+    plays = checkpointed(arriving_plays(read_table(spark, tables_dir, "user_track_msgs")).where("ts_ms >= 0"))
+    newest = plays.agg(F.max("ts_ms")).first()[0]
+    closed = F.col("end_ms") + settings.gap_ms <= F.lit(newest)
+    return session_corrections(hourly_sessions(plays, settings), session_counts(plays, settings).where(closed))
+
+
 def grace_sweep(plays: DataFrame, graces_ms: list[int], gap_ms: int = DEFAULT_SESSIONS.gap_ms) -> DataFrame:
     """How many plays an hourly-arriving stream drops under each grace period.
 

@@ -145,11 +145,6 @@ def export_lines(plays: DataFrame, fmt: LogFormat = DEFAULT_LOG_FORMAT) -> DataF
     return timed.select(join_fields(fields, fmt.separator).alias("value"))
 
 
-def write_play_log(lines: DataFrame, path: str) -> None:
-    """Write log lines as text files, one line per play."""
-    lines.write.mode("errorifexists").text(path)
-
-
 def export_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed plays as a tab-delimited log; return one line per play.
 
@@ -157,10 +152,24 @@ def export_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     the lines as formatted rather than the text files split at line breaks.
     """
     lines = export_lines(read_table(spark, tables_dir, "track_plays"))
-    write_play_log(lines, new_run_dir(spark, "export_play_log"))
+    playlog.write_play_lines(lines, new_run_dir(spark, "export_play_log"))
     return lines
 
 
+def exchange_play_log(spark: SparkSession, plays: DataFrame, out_dir: str, fmt: LogFormat) -> IngestResult:
+    """Write plays as log files in the charset of ``fmt`` (``<out_dir>/files``), as another system takes
+    them, and ingest these files again; lines that no longer parse go to the quarantine."""
+    playlog.write_play_lines(export_lines(plays, fmt), f"{out_dir}/files", fmt.encoding)
+    return ingest_lines(spark, playlog.read_play_lines(spark, f"{out_dir}/files", encoding=fmt.encoding), f"{out_dir}/ingest", fmt)
+
+
+def play_log_charset_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The play history after a round trip through ISO-8859-1 log files."""
+    result = exchange_play_log(spark, read_table(spark, tables_dir, "track_plays"), new_run_dir(spark, "play_log_charset_exchange"),
+                               LogFormat(encoding="ISO-8859-1"))
+    return read_ingested_plays(spark, result.plays_path)
+
+
 def format_play_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct play time with the UTC ISO-8601 text the export writes."""
     times = read_table(spark, tables_dir, "track_plays").select("ts_ms").where(F.col("ts_ms").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cadence.functions.fields import LINE_FIELDS, split_fields, time_field
 from cadence.functions.playtime import parse_play_time
+from cadence.functions.text import LINE_CHARSETS, decode_payload, encode_text
 from cadence.schemas import PLAY_COLUMNS
 from cadence.settings import DEFAULT_LOG_FORMAT, LogFormat
 
@@ -19,16 +20,30 @@ from cadence.settings import DEFAULT_LOG_FORMAT, LogFormat
 LINE_REASONS = ["null value", "empty", "no time field", "bad time"]
 
 
+def _line_charset(encoding: str) -> str:
+    if encoding.lower() not in LINE_CHARSETS:
+        raise ValueError(f"log files cannot be in charset {encoding!r}")
+    return encoding
+
+
 def read_play_lines(spark: SparkSession, path: str, file_format: str = "text",
-                    streaming: bool = False) -> DataFrame:
-    """Play-log lines as one ``value`` column, from text files or a table with a
-    ``value`` column; ``streaming=True`` reads each new file of the folder once."""
+                    streaming: bool = False, encoding: str = DEFAULT_LOG_FORMAT.encoding) -> DataFrame:
+    """Play-log lines as one ``value`` column, from text files in the charset ``encoding`` or a table
+    with a ``value`` column; ``streaming=True`` reads each new file of the folder once."""
     reader = spark.readStream if streaming else spark.read
     if file_format == "text":
-        return reader.format("text").option("lineSep", "\n").load(path)
+        # The reader passes a line's bytes on as they are, to be decoded here.
+        lines = reader.format("text").option("lineSep", "\n").load(path)
+        return lines.select(decode_payload(F.col("value").cast("binary"), _line_charset(encoding)).alias("value"))
     return reader.format(file_format).schema("value string").load(path).select("value")
 
 
+def write_play_lines(lines: DataFrame, path: str, encoding: str = DEFAULT_LOG_FORMAT.encoding) -> None:
+    """Write lines (``value``) as text files in a charset, each with a line feed at its end."""
+    encoded = encode_text(F.col("value"), _line_charset(encoding)).cast("string")  # the writer copies these bytes
+    lines.select(encoded.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
 def split_play_fields(lines: DataFrame, fmt: LogFormat = DEFAULT_LOG_FORMAT) -> DataFrame:
     """The six positional fields of every line, as strings (never null)."""
     fields = split_fields(F.col("value"), fmt.separator, fmt.n_columns)

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.plans import history, logs, messages, store
+from cadence.plans import audience, history, logs, messages, store
 from cadence.sources import handoff, playlog
 from cadence.operators.plays import unusable_play_counts
 from conftest import duck, rows, sql_rows
@@ -39,6 +39,11 @@ WITH_SQL = [
     (history, "session_size_distribution", "SESSION_SIZE_DISTRIBUTION_SQL"),
     (history, "user_session_summary", "USER_SESSION_SUMMARY_SQL"),
     (history, "top_session_artists", "TOP_SESSION_ARTISTS_SQL"),
+    (audience, "concurrent_listeners", "CONCURRENT_LISTENERS_SQL"),
+    (audience, "tracks_heard_together", "TRACKS_HEARD_TOGETHER_SQL"),
+    (audience, "bot_accounts", "BOT_ACCOUNTS_SQL"),
+    (audience, "weekly_track_chart", "WEEKLY_TRACK_CHART_SQL"),
+    (audience, "listener_retention", "LISTENER_RETENTION_SQL"),
     (store, "live_fragments", "LIVE_FRAGMENTS_SQL"),
     (store, "top_sessions_from_store", "TOP_SESSIONS_FROM_STORE_SQL"),
     (store, "board_history", "BOARD_HISTORY_SQL"),
