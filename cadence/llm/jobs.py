@@ -72,7 +72,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without passages that an earlier one holds."""
-    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents")).drop("text_hash", "kept_text")
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
 
 
 def wording_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 1. Every window of ``length`` bytes is represented by the smallest hash of the short byte runs
    inside it, its anchor. Equal windows have equal anchors, and neighbours mostly share one,
    so a text has about one anchor for every 18 bytes.
-2. Anchors that occur in one text only are done with. For the others, the stretches of text
+2. Anchors that occur once only are done with. For the others, the stretches of text
    whose windows they represent are brought together by anchor.
 3. There the windows are put in suffix order. Equal ones are then neighbours, found by the
    common prefix of adjacent suffixes, and are removed from all but the smallest document.
-   Where an anchor is so common that its stretches are too many for one task, each window goes
-   by a hash of its own instead, which spreads them over all tasks.
+   Only the windows of an anchor too common for one task go by a hash of their own instead.
 
-Texts that are equal as a whole are settled by their digests beforehand.
+Texts are spread over buckets. A bucket sends equal stretches once, and nothing but stretches with
+repeated anchors leaves it.
 """
 
 from __future__ import annotations
@@ -21,16 +21,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, types as T
 
 from cadence.llm import hashing
-from cadence.llm.corpus import bucket_count, saved, text_or_empty
+from cadence.llm.repeated_keys import Keys, Repeated, cut, in_buckets, joined, repeated
 from cadence.llm.suffix_order import same_start, suffix_order
 
 #: Bytes of the runs that are hashed for anchors.
 RUN = 16
-_KEY_BITS = 48
-_GATHER = 16 << 20
+#: Bytes of text whose stretches are compared together: suffixes are sorted in memory, best in a cache.
+GROUP_BYTES = 4 << 20
 
 
 @dataclass
@@ -48,7 +48,7 @@ def stretches(texts: hashing.Texts, length: int) -> Stretches:
     n, span = len(texts.data), length - RUN + 1
     none = np.zeros(0, np.int64)
     if n < length:
-        return Stretches(none, none, none, none)
+        return Stretches(none, none, none, none.astype(np.uint64))
     at = np.arange(n - RUN + 1)
     low = hashing.range_hashes(hashing.range_sums(texts.data), at, at + RUN)
     hashes, place, have = low, at.astype(np.int32), 1
@@ -71,62 +71,15 @@ def stretches(texts: hashing.Texts, length: int) -> Stretches:
     windows = stop[np.searchsorted(stop, first, "right")] - first
     text = np.searchsorted(texts.starts[long], first, "right") - 1
     key = hashing.mix(hashes[place[first]])  # anchors are small hashes; mixed again, they spread over all segments
-    return Stretches(np.flatnonzero(long)[text], first, windows, (key >> np.uint64(64 - _KEY_BITS)).astype(np.int64))
-
-
-def _blobs(segment: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Columns cut into one binary value for each segment; rows are in order of segment."""
-    first = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-    ends = np.append(first[1:], len(segment))
-    return segment[first], [pa.array([c[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()) for c in columns]
-
-
-def _repeated_anchors(texts: DataFrame, segments: int, length: int) -> DataFrame:
-    """text_hash and key of the anchors that occur in two different texts or more."""
-    shift = _KEY_BITS - (segments.bit_length() - 1)
-
-    def gather(batches):
-        found, size = [], 0
-
-        def flush():
-            key, text = (np.concatenate(c) for c in zip(*found, strict=True))
-            by = np.argsort(key)
-            segment, blobs = _blobs((key[by] >> shift).astype(np.int32), key[by].astype("<u4"), text[by])
-            return pa.RecordBatch.from_arrays([pa.array(segment), *blobs], ["segment", "keys", "texts"])
-
-        for batch in batches:
-            hashes = batch["text_hash"].to_numpy()
-            for chunk in hashing.chunks(batch["text"]):
-                here = stretches(chunk, length)
-                if len(here.key):
-                    found.append((here.key, hashes[chunk.first + here.text]))
-                size += len(chunk.data)
-                if size >= _GATHER and found:
-                    yield flush()
-                    found, size = [], 0
-        if found:
-            yield flush()
-
-    def repeated(table: pa.Table) -> pa.Table:
-        key = np.frombuffer(b"".join(table["keys"].to_pylist()), "<u4")
-        text = np.frombuffer(b"".join(table["texts"].to_pylist()), np.int64)
-        by = np.argsort(key, kind="stable")
-        key, text = key[by], text[by]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        several = np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first)
-        keep = np.repeat(several, np.diff(np.append(first, len(key))))
-        return pa.table({"text_hash": text[keep], "key": key[keep].astype(np.int64)})
-
-    blocks = texts.select("text", "text_hash").mapInArrow(gather, "segment int, keys binary, texts binary")
-    return blocks.groupBy("segment").applyInArrow(repeated, "text_hash long, key long")
+    return Stretches(np.flatnonzero(long)[text], first, windows, key)
 
 
 @dataclass
 class Pieces:
-    """Stretches of text to compare: segment of their anchor, hash of their bytes, document, text
+    """Stretches of text to compare: group of their anchor, hash of their bytes, document, text
     hash, place in the document, and bytes."""
 
-    segment: np.ndarray
+    group: np.ndarray
     content: np.ndarray
     doc: np.ndarray
     text: np.ndarray
@@ -138,12 +91,14 @@ class Pieces:
         size, first = self.size[rows], (np.cumsum(self.size) - self.size)[rows]
         ends = np.cumsum(size)
         data = self.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-        return Pieces(self.segment[rows], self.content[rows], self.doc[rows], self.text[rows], self.start[rows], size, data)
+        return Pieces(self.group[rows], self.content[rows], self.doc[rows], self.text[rows], self.start[rows], size, data)
 
 
 def settle_equal(pieces: Pieces) -> tuple[np.ndarray, Pieces]:
     """Of pieces equal as a whole, those outside the smallest document are repeats: returns their
     rows as spans (document, text hash, start, end), and the pieces that stay open."""
+    if not len(pieces.doc):
+        return np.zeros((0, 4), np.int64), pieces
     by = np.lexsort((pieces.doc, pieces.content))
     content = pieces.content[by]
     first = np.flatnonzero(np.concatenate([[True], content[1:] != content[:-1]]))
@@ -155,6 +110,8 @@ def settle_equal(pieces: Pieces) -> tuple[np.ndarray, Pieces]:
 
 def repeated_windows(pieces: Pieces, length: int) -> np.ndarray:
     """Spans of the windows that also occur in a piece of a smaller document."""
+    if not len(pieces.doc):
+        return np.zeros((0, 4), np.int64)
     # A zero byte parts the pieces, or those of one repeated character would form endless runs.
     ends = np.cumsum(pieces.size)
     data = np.insert(pieces.data, ends, 0)
@@ -178,6 +135,8 @@ def repeated_windows(pieces: Pieces, length: int) -> np.ndarray:
 def common_windows(pieces: Pieces, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and span of each window of the pieces, and the spans of those that also occur in a
     smaller document here. Only the others are among the first."""
+    if not len(pieces.doc):
+        return np.zeros((0, 5), np.int64), np.zeros((0, 4), np.int64)
     ends = np.cumsum(pieces.size)
     count = pieces.size - length + 1
     piece = np.repeat(np.arange(len(count)), count)
@@ -198,163 +157,141 @@ def common_windows(pieces: Pieces, length: int) -> tuple[np.ndarray, np.ndarray]
             np.stack([doc[head], text[head], start[head], start[tail] + length], 1))
 
 
-_SPANS = "doc_id long, text_hash long, start long, stop long"
-
+#: What is sent for comparison. Kinds: spans that go already, pieces, and windows of common anchors.
+_SPANS, _PIECES, _WINDOWS = range(3)
+_ROWS = "bucket long, kind int, target long, docs binary, texts binary, starts binary, sizes binary, data binary"
+_NAMES = [c.split()[0] for c in _ROWS.split(", ")]
 
-def _span_table(spans: np.ndarray) -> dict:
-    return {name.split()[0]: pa.array(column) for name, column in zip(_SPANS.split(", "), spans.reshape(-1, 4).astype(np.int64).T, strict=True)}
 
+def _rows(bucket, kind: int, target: pa.Array, blobs: list[pa.Array]) -> pa.Table:
+    """Rows of blobs; a bucket for all of them, or one for each."""
+    bucket = pa.array(np.broadcast_to(bucket, len(target)), pa.int64())
+    blobs = blobs + [pa.array([b""] * len(target), pa.binary())] * (5 - len(blobs))
+    return pa.Table.from_arrays([bucket, pa.array(np.full(len(target), kind), pa.int32()), target, *blobs], _NAMES)
 
-def _repeated_pieces(chunk: hashing.Texts, batch: pa.RecordBatch, length: int, shift: int) -> Pieces:
-    """The stretches of a chunk whose anchor is among the repeated ones (``keys``) of its text."""
-    here = stretches(chunk, length)
-    rows = batch.slice(chunk.first, len(chunk.starts))
-    keys = rows["keys"]
-    known = np.repeat(np.arange(len(keys)), pc.list_value_length(keys).to_numpy()) << 32 | keys.flatten().to_numpy()
-    keep = np.isin(here.text << 32 | here.key & 0xFFFFFFFF, known)
-    text, first = here.text[keep], here.first[keep]
-    size = here.windows[keep] + length - 1
-    ends = np.cumsum(size)
-    data = chunk.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-    content = hashing.range_hashes(hashing.range_sums(chunk.data), first, first + size)
-    return Pieces(here.key[keep] >> shift, content, rows["doc_id"].to_numpy()[text], rows["text_hash"].to_numpy()[text],
-                  first - chunk.starts[text], size, data)
 
+def _span_rows(bucket: np.ndarray, spans: np.ndarray) -> pa.Table:
+    """Spans (document, text hash, start, end) as a row for each bucket."""
+    by = np.argsort(bucket, kind="stable")
+    used, blobs = cut(bucket[by], *spans[by, :2].T, spans[by, 2].astype("<i4"), (spans[by, 3] - spans[by, 2]).astype("<i4"))
+    return _rows(used.to_numpy(), _SPANS, used, blobs)
 
-def _spans(texts: DataFrame, segments: int, length: int, segment_bytes: int) -> DataFrame:
-    """Byte spans to remove. texts: doc_id, text_hash, text and keys, its repeated anchors."""
-    shift = _KEY_BITS - (segments.bit_length() - 1)
-    names = ["segment", "docs", "texts", "starts", "sizes", "data"]
 
-    def gather(batches):
-        """Pieces by segment. Equal ones are settled here, so that of a passage with any number
-        of copies each task sends one; segment -1 holds what that has removed."""
+def _spans(texts: DataFrame, anchors: DataFrame, segments: int, groups: int, length: int) -> DataFrame:
+    """For each bucket the spans that go: ``docs``, ``texts`` (their hashes), ``starts`` and ``sizes``."""
 
-        def flush():
-            spans, rest = settle_equal(Pieces(*(np.concatenate([getattr(f, k) for f in found]) for k in Pieces.__annotations__)))
-            by = np.argsort(rest.segment, kind="stable")
-            rest = rest.take(by)
-            segment, blobs = _blobs(rest.segment, rest.doc, rest.text, rest.start, rest.size)
-            ends = np.append(0, np.cumsum(rest.size))[np.append(np.searchsorted(rest.segment, segment), len(by))]
-            data = pa.array([rest.data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(segment.astype(np.int32)), *blobs, data], names)
-            doc, text, start, stop = (pa.array([np.ascontiguousarray(c).tobytes()], pa.binary()) for c in spans.T)
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), doc, text, start, stop, pa.array([b""])], names)
-
-        found, size = [], 0
-        for batch in batches:
+    def pieces_of(texts: pa.Table, known: Repeated) -> Pieces:
+        none = np.zeros(0, np.int64)
+        found = [Pieces(none, none.astype(np.uint64), none, none, none, none, none.astype(np.uint8))]
+        for batch in texts.filter(pc.is_valid(texts["doc_id"])).to_batches() if len(known) else []:
+            ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
             for chunk in hashing.chunks(batch["text"]):
-                pieces = _repeated_pieces(chunk, batch, length, shift)
-                if len(pieces.doc):
-                    found.append(pieces)
-                    size += len(pieces.data)
-                if size >= _GATHER // 8:
-                    yield from flush()
-                    found, size = [], 0
-        if found:
-            yield from flush()
-
-    def numbers(column) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+                here = stretches(chunk, length)
+                again, common = known.find(here.key)
+                text, first, size = here.text[again], here.first[again], here.windows[again] + length - 1
+                ends = np.cumsum(size)
+                data = chunk.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+                group = np.where(common[again], -1, (here.key[again] % np.uint64(groups)).astype(np.int64))
+                content = hashing.range_hashes(hashing.range_sums(chunk.data), first, first + size)
+                found.append(Pieces(group, content, ids[chunk.first + text], hashes[chunk.first + text], first - chunk.starts[text], size, data))
+        return Pieces(*(np.concatenate([getattr(f, c) for f in found]) for c in Pieces.__annotations__))
+
+    def send(texts: pa.Table, anchors: pa.Table) -> pa.Table:
+        """What a bucket has to compare with others, after it has compared equal pieces itself."""
+        bucket = (texts if len(texts) else anchors)["bucket"][0].as_py()
+        gone, rest = settle_equal(pieces_of(texts, Repeated(anchors, segments)))
+        common, rest = rest.take(np.flatnonzero(rest.group < 0)), rest.take(np.flatnonzero(rest.group >= 0))
+        windows, more = common_windows(common, length)
+        gone = np.concatenate([gone, more]).astype(np.int64)
+        rest = rest.take(np.argsort(rest.group, kind="stable"))
+        groups_used, blobs = cut(rest.group, rest.doc, rest.text, rest.start.astype("<i4"), rest.size.astype("<i4"))
+        ends = np.append(0, np.cumsum(rest.size))[np.append(np.searchsorted(rest.group, groups_used), len(rest.group))]
+        blobs.append(pa.array([rest.data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()))
+        target = windows[:, 0] % groups
+        by = np.argsort(target, kind="stable")
+        targets, parts = cut(target[by], *(windows[by, c] for c in (1, 2)), windows[by, 3].astype("<i4"), windows[by, 0])
+        parts.insert(3, pa.array([b""] * len(targets), pa.binary()))
+        return pa.concat_tables([_span_rows(np.full(len(gone), bucket), gone), _rows(bucket, _PIECES, groups_used, blobs),
+                                 _rows(bucket, _WINDOWS, targets, parts)])
 
     def compare(table: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
-        doc, text, start, size = (numbers(table[c]) for c in names[1:5])
-        ends = np.cumsum(size)
-        content = hashing.range_hashes(hashing.range_sums(data), ends - size, ends)
-        spans, rest = settle_equal(Pieces(content, content, doc, text, start, size, data))
-        return pa.table(_span_table(np.concatenate([spans, repeated_windows(rest, length)])))
-
-    def settled(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(_span_table(np.stack([numbers(batch[c]) for c in names[1:5]], 1)))
-
-    def cut_up(batches):
-        """The windows of large segments; those without a hash are spans to remove already."""
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1)
-                doc, text, start, size = (numbers(row[c]) for c in names[1:5])
-                data = np.frombuffer(row["data"][0].as_py(), np.uint8)
-                windows, spans = common_windows(Pieces(doc, doc, doc, text, start, size, data), length)
-                yield pa.RecordBatch.from_pydict({"window": pa.array(windows[:, 0])} | _span_table(windows[:, 1:]))
-                yield pa.RecordBatch.from_pydict({"window": pa.nulls(len(spans), pa.int64())} | _span_table(spans))
-
-    schema = "segment int, docs binary, texts binary, starts binary, sizes binary, data binary"
-    pieces = saved(texts.select("doc_id", "text_hash", "text", "keys").mapInArrow(gather, schema), "passage-pieces")
-    large = [r["segment"] for r in pieces.where("segment >= 0").groupBy("segment").agg(
-        F.sum(F.octet_length("data")).alias("size")).where(F.col("size") > segment_bytes).collect()]
-    is_large = F.col("segment").isin(large)
-    found = pieces.where((F.col("segment") >= 0) & ~is_large).groupBy("segment").applyInArrow(compare, _SPANS)
-    found = found.unionByName(pieces.where("segment < 0").mapInArrow(settled, _SPANS))
-    if not large:
-        return found
-    windows = saved(pieces.where(is_large).mapInArrow(cut_up, f"window long, {_SPANS}"), "passage-windows")
-    least = F.min("doc_id").over(Window.partitionBy("window"))
-    later = windows.where("window IS NOT NULL").withColumn("least", least).where("doc_id > least")
-    return found.unionByName(later.drop("window", "least")).unionByName(windows.where("window IS NULL").drop("window"))
-
-
-def _cut(texts: DataFrame) -> DataFrame:
-    """What the spans leave of each text."""
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                data, kept, at, runs = text.encode(), [], 0, 0
-                for span in spans:  # in order of start
-                    if span["start"] > at or not runs:
-                        kept.append(data[at:span["start"]])
-                        runs += 1
-                    at = max(at, span["stop"])
-                kept = b"".join([*kept, data[at:]])
-                out.append((len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-            removed, runs, digests, kept = zip(*out, strict=True) if out else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                 pa.array(digests, pa.string()), pa.array(kept, pa.string())],
-                ["cut_id", "cut_hash", "removed", "spans", "cut_sha256", "cut_text"])
-
-    return texts.select("doc_id", "text_hash", "text", "spans").mapInArrow(
-        run, "cut_id long, cut_hash long, removed long, spans long, cut_sha256 string, cut_text string")
-
-
-def repeated_passages(documents: DataFrame, length: int = 50, segment_bytes: int = 8 << 20) -> DataFrame:
+        kind = table["kind"][0].as_py()
+        if kind == _SPANS:
+            return table
+        doc, text, start = joined(table["docs"]), joined(table["texts"]), joined(table["starts"], "<i4").astype(np.int64)
+        bucket = np.repeat(table["bucket"].to_numpy(), [len(d) // 8 for d in table["docs"].to_pylist()])
+        row = np.arange(len(doc))  # spans carry the row that they come from in place of the text
+        if kind == _WINDOWS:
+            window = joined(table["data"])
+            by = np.lexsort((doc, window))
+            first = np.flatnonzero(np.concatenate([[True], np.diff(window[by]) != 0]))
+            later = by[doc[by] > np.repeat(doc[by][first], np.diff(np.append(first, len(by))))]
+            spans = np.stack([doc[later], later, start[later], start[later] + length], 1)
+        else:
+            size, data = joined(table["sizes"], "<i4").astype(np.int64), joined(table["data"], "u1")
+            ends = np.cumsum(size)
+            content = hashing.range_hashes(hashing.range_sums(data), ends - size, ends)
+            gone, rest = settle_equal(Pieces(row, content, doc, row, start, size, data))
+            spans = np.concatenate([gone, repeated_windows(rest, length)]).astype(np.int64)
+        row = spans[:, 1].copy()
+        spans[:, 1] = text[row]
+        return _span_rows(bucket[row], spans)
+
+    sent = texts.groupBy("bucket").cogroup(anchors.groupBy("bucket")).applyInArrow(send, _ROWS)
+    return sent.groupBy("kind", "target").applyInArrow(compare, _ROWS)
+
+
+def _left_over(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text without its spans."""
+    kept = [f for f in texts.schema if f.name == "kept"]
+
+    def leave(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        doc, text, start, size = joined(spans["docs"]), joined(spans["texts"]), joined(spans["starts"], "<i4"), joined(spans["sizes"], "<i4")
+        gone: dict[tuple, list] = {}
+        by = np.argsort(start, kind="stable")
+        for d, t, a, n in zip(*(c[by].tolist() for c in (doc, text, start, size)), strict=True):
+            gone.setdefault((d, t), []).append((a, a + n))
+        out = []
+        for key, value in zip(zip(texts["doc_id"].to_pylist(), texts["text_hash"].to_pylist(), strict=True), texts["text"].to_pylist(), strict=True):
+            data, left, at, runs = value.encode(), [], 0, 0
+            for first, stop in gone.get(key, ()):
+                if first > at or not runs:
+                    left.append(data[at:first])
+                    runs += 1
+                at = max(at, stop)
+            left = b"".join([*left, data[at:]]) if runs else data
+            out.append((len(data), len(data) - len(left), runs, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+        columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 5, [pa.int64()] * 3 + [pa.string()] * 2, strict=True)]
+        return pa.Table.from_arrays([texts["doc_id"], *columns, *(texts[f.name] for f in kept)],
+                                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", *(f.name for f in kept)])
+
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(leave, T.StructType([*schema, *kept]))
+
+
+def repeated_passages(documents: DataFrame, length: int = 50, kept: Column | None = None, task_bytes: int = 32 << 20,
+                      common: int = 50_000) -> DataFrame:
     """Removes from every text each byte that a string of ``length`` bytes covers which also
     starts in a document with a smaller id.
 
     documents: columns ``doc_id`` and ``text``; others are ignored and a null text counts as
     empty. Texts are compared as UTF-8 bytes as they came in, and no match crosses from one
     to another. Rows with the same id count as one document; a row without an id loses and
-    takes nothing. length: 24 to 56. segment_bytes: how much text one task compares in suffix
-    order; more than that with an anchor in common is compared window by window.
-    Returns doc_id, text_hash, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the
-    bytes that stay) and kept_text (null where nothing is removed; a character that has lost
-    some of its bytes goes as a whole). Each row gives one row.
+    takes nothing. length: 24 to 56. kept: something else of each row to return with it.
+    task_bytes: about how much text a task holds. common: how often an anchor occurs before its
+    windows are spread over tasks.
+    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the bytes that
+    stay), kept_text (a character that has lost some of its bytes goes as a whole) and kept, if
+    given. Each row gives one row.
     """
     if not RUN + 8 <= length <= 56:
         raise ValueError("length is 24 to 56 bytes")
-    segments = bucket_count(documents.sparkSession)
-    fine = min(segments * 16, 1 << 15)  # suffixes of a segment are sorted in memory, best in a processor cache
-    texts = documents.select("doc_id", text_or_empty().alias("text"), F.xxhash64(text_or_empty()).alias("text_hash"))
-    sketches = saved(texts.select("doc_id", "text_hash", F.octet_length("text").cast("long").alias("n_bytes"),
-                                  F.sha2("text", 256).alias("sha256")), "text-digests")
-    first = saved(sketches.where(F.col("doc_id").isNotNull()).groupBy("sha256").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_hash").alias("text_hash")), "first-texts")
-    anchors = _repeated_anchors(texts.where(F.col("doc_id").isNotNull()), segments, length)
-    keys = anchors.groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
-    chosen = first.join(keys, "text_hash").select(F.col("first_id").alias("doc_id"), "text_hash", "keys")
-    open_texts = saved(texts.join(chosen, ["doc_id", "text_hash"]), "open-texts")
-    spans = _spans(open_texts, fine, length, segment_bytes).groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    cut = _cut(open_texts.drop("keys").join(spans, ["doc_id", "text_hash"]))
-    rows = sketches.join(first.select("sha256", "first_id"), "sha256", "left").join(
-        cut, (F.col("doc_id") == F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash")), "left")
-    copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_bytes") >= length)
-    pick = lambda whole, some, none: F.when(copy, whole).when(F.col("cut_id").isNotNull(), some).otherwise(none)
-    return rows.select(
-        "doc_id", "text_hash", "n_bytes", pick(F.col("n_bytes"), F.col("removed"), F.lit(0)).alias("n_removed"),
-        pick(F.lit(1), F.col("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        pick(F.sha2(F.lit("").cast("binary"), 256), F.col("cut_sha256"), F.col("sha256")).alias("kept_sha256"),
-        pick(F.lit(""), F.col("cut_text"), F.lit(None)).alias("kept_text"))
+    texts, size, segments = in_buckets(documents, task_bytes, kept)
+
+    def anchors_of(texts: hashing.Texts) -> Keys:
+        here = stretches(texts, length)
+        return here.key, here.text, np.ones(len(here.key), bool)
+
+    anchors = repeated(texts, segments, anchors_of, common)
+    groups = size // min(GROUP_BYTES, task_bytes) + 1
+    return _left_over(texts, _spans(texts, anchors, segments, groups, length))

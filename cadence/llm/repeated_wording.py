@@ -6,14 +6,12 @@ earlier go.
 1. The words of each text are cut into reference blocks of half a window that do not overlap.
    However a window lies, it holds a whole block of its own text, so a window that repeats
    holds a run of words that equals a block elsewhere.
-2. All blocks are indexed by hash and probed with every run of that length, in every text. Hashes
-   are spread over segments, and each segment answers with the runs that hit a block.
+2. All blocks are indexed by hash and probed with every run of that length, in every text.
 3. Hits are extended to both sides over all windows that hold them. Of equal windows the first one
    stays; neighbours that go make up a maximal repeat.
 
-Texts are spread over buckets by a hash. A segment or bucket stands for about ``task_bytes`` of
-text at any size of the corpus, and a bucket sends a window once however often it holds it, so that
-no passage is too common for one task.
+Texts are spread over buckets, and a bucket sends a window once however often it holds it, so that no
+passage is too common for one task.
 """
 
 from __future__ import annotations
@@ -26,11 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm import hashing
-from cadence.llm.corpus import text_or_empty
-
-_GATHER = 32 << 20
-_KEY_BITS = 31
-
+from cadence.llm.repeated_keys import Keys, Repeated, cut, in_buckets, joined, repeated, segment_of
 
 def word_runs(texts: hashing.Texts, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and place in it (words before) of every run of ``n`` words, in order."""
@@ -42,75 +36,6 @@ def word_runs(texts: hashing.Texts, n: int) -> tuple[np.ndarray, np.ndarray, np.
     return hashing.range_hashes(hashing.range_sums(words), at, at + n), text, start
 
 
-def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
-    return (hashes >> np.uint64(65 - segments.bit_length())).astype(np.int64) if segments > 1 else np.zeros(len(hashes), np.int64)
-
-
-def _short(hashes: np.ndarray, segments: int) -> np.ndarray:
-    """The bits of a hash that follow its segment, enough to tell most runs of a segment apart."""
-    return (hashes >> np.uint64(65 - segments.bit_length() - _KEY_BITS)).astype(np.uint32) & np.uint32((1 << _KEY_BITS) - 1)
-
-
-def _cut(target: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
-    """Columns cut into one binary value for each target; rows are in order of target."""
-    first = np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])) if len(target) else np.zeros(0, np.int64)
-    ends = np.append(first, len(target))[1:]
-    return pa.array(target[first], pa.int64()), [
-        pa.array([c[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()) for c in columns]
-
-
-def _joined(column: pa.ChunkedArray, kind: str = "<i8") -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _hits(texts: DataFrame, segments: int, block: int) -> DataFrame:
-    """For each bucket of texts, by segment, the runs of words that equal a block elsewhere."""
-
-    def gather(batches):
-        found, size = [], 0
-
-        def flush():
-            run, aligned, bucket = (np.concatenate(c) for c in zip(*found, strict=True))
-            segment = _segment(run, segments)
-            by = np.lexsort((bucket, segment))
-            # Steps from bucket to bucket are mostly zero, which compresses well.
-            steps = np.diff(bucket[by], prepend=0).astype("<i4")
-            used, blobs = _cut(segment[by], (_short(run, segments) << np.uint32(1) | aligned)[by], steps)
-            first = np.cumsum([0, *(len(b) // 4 for b in blobs[1].to_pylist())])[:-1]
-            return pa.RecordBatch.from_arrays([used, pa.array(bucket[by][first]), *blobs], ["segment", "first", "keys", "steps"])
-
-        for batch in batches:
-            in_bucket = batch["bucket"].to_numpy()
-            for chunk in hashing.chunks(batch["text"]):
-                run, text, start = word_runs(chunk, block)
-                if len(run):
-                    found.append((run, start % block == 0, in_bucket[chunk.first + text]))
-                size += len(chunk.data)
-                if size >= _GATHER and found:
-                    yield flush()
-                    found, size = [], 0
-        if found:
-            yield flush()
-
-    def probe(table: pa.Table) -> pa.Table:
-        keys, bucket = _joined(table["keys"], "<u4"), []
-        for first, steps in zip(table["first"].to_pylist(), table["steps"].to_pylist(), strict=True):
-            steps = np.frombuffer(steps, "<i4")
-            bucket.append(first + np.cumsum(steps) - steps[0])
-        bucket = np.concatenate(bucket)
-        by = np.argsort(keys, kind="stable")
-        run, indexed = keys[by] >> 1, keys[by] & 1
-        first = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
-        sizes = np.diff(np.append(first, len(run)))
-        hit = by[np.repeat((np.maximum.reduceat(indexed, first) > 0) & (sizes > 1), sizes)]
-        hit = hit[np.argsort(bucket[hit], kind="stable")]
-        used, (runs,) = _cut(bucket[hit], keys[hit] >> 1)
-        return pa.table({"bucket": used, "segment": pa.array(np.full(len(used), table["segment"][0].as_py())), "runs": runs})
-
-    sent = texts.select("bucket", "text").mapInArrow(gather, "segment long, first long, keys binary, steps binary")
-    return sent.groupBy("segment").applyInArrow(probe, "bucket long, segment long, runs binary")
-
-
 def _stands_before(window: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether an equal window starts in a smaller document, or earlier in the same one."""
     by = np.lexsort((start, doc, window))
@@ -135,17 +60,14 @@ def _repeats(texts: DataFrame, hits: DataFrame, segments: int, window: int) -> D
 
     def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
         """All windows around hits. Those that stand before in this bucket go, and have no segment."""
-        known = [np.frombuffer(r, "<u4").astype(np.int64) | s << _KEY_BITS
-                 for s, r in zip(hits["segment"].to_pylist(), hits["runs"].to_pylist(), strict=True)]
-        known = np.unique(np.concatenate([np.zeros(0, np.int64), *known]))
+        known = Repeated(hits, segments)
         none = np.zeros(0, np.int64)
         found = [(none, none, none, none.astype(np.int32))]
         for batch in texts.filter(pc.is_valid(texts["doc_id"])).to_batches() if len(known) else []:
             ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
             for chunk in hashing.chunks(batch["text"]):
                 run, text, _ = word_runs(chunk, block)
-                key = _short(run, segments).astype(np.int64) | _segment(run, segments) << _KEY_BITS
-                hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+                hit, _ = known.find(run)
                 whole, own, start = word_runs(chunk, window)
                 at = np.searchsorted(text, own) + start
                 before = np.concatenate([[0], np.cumsum(hit)])
@@ -154,23 +76,23 @@ def _repeats(texts: DataFrame, hits: DataFrame, segments: int, window: int) -> D
                 found.append((whole[holds].view(np.int64), ids[row], hashes[row], start[holds].astype(np.int32)))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)]
         later = _stands_before(columns[0], columns[1], columns[3])
-        segment = _segment(columns[0].view(np.uint64), segments)
+        segment = segment_of(columns[0].view(np.uint64), segments)
         by = np.flatnonzero(~later)
         by = by[np.argsort(segment[by], kind="stable")]
         bucket = texts["bucket"][0].as_py() if len(texts) else hits["bucket"][0].as_py()
-        used, blobs = _cut(segment[by], *(c[by] for c in columns))
-        gone, gone_blobs = _cut(np.full(np.count_nonzero(later), bucket), *(c[later] for c in columns))
+        used, blobs = cut(segment[by], *(c[by] for c in columns))
+        gone, gone_blobs = cut(np.full(np.count_nonzero(later), bucket), *(c[later] for c in columns))
         return pa.concat_tables([_rows(pa.array(np.full(len(used), bucket)), used, blobs),
                                  _rows(gone, pa.nulls(len(gone), pa.int64()), gone_blobs)])
 
     def compare(table: pa.Table) -> pa.Table:
         if table["segment"][0].as_py() is None:
             return table.select(_WINDOWS)
-        window, doc, text, start = (_joined(table[c], k) for c, k in zip(_WINDOWS[2:], ("<i8", "<i8", "<i8", "<i4"), strict=True))
+        window, doc, text, start = (joined(table[c], k) for c, k in zip(_WINDOWS[2:], ("<i8", "<i8", "<i8", "<i4"), strict=True))
         bucket = np.repeat(table["bucket"].to_numpy(), [len(w) // 8 for w in table["windows"].to_pylist()])
         later = np.flatnonzero(_stands_before(window, doc, start))
         later = later[np.argsort(bucket[later], kind="stable")]
-        used, blobs = _cut(bucket[later], *(c[later] for c in (window, doc, text, start)))
+        used, blobs = cut(bucket[later], *(c[later] for c in (window, doc, text, start)))
         return _rows(used, pa.nulls(len(used), pa.int64()), blobs)
 
     found = texts.groupBy("bucket").cogroup(hits.groupBy("bucket")).applyInArrow(extend, f"bucket long, segment long, {_BLOBS}")
@@ -181,9 +103,9 @@ def _repeats(texts: DataFrame, hits: DataFrame, segments: int, window: int) -> D
 def _left_over(texts: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
     """Each text without the words of its windows that go."""
 
-    def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        doc, text = _joined(repeats["docs"]), _joined(repeats["texts"])
-        start = _joined(repeats["starts"], "<i4")
+    def leave(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        doc, text = joined(repeats["docs"]), joined(repeats["texts"])
+        start = joined(repeats["starts"], "<i4")
         by = np.lexsort((text, doc))
         doc, text, start = doc[by], text[by], start[by]
         new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])])[:len(doc)]
@@ -207,7 +129,7 @@ def _left_over(texts: DataFrame, repeats: DataFrame, window: int) -> DataFrame:
                                     ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     return texts.groupBy("bucket").cogroup(repeats.groupBy("bucket")).applyInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+        leave, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
 def repeated_wording(documents: DataFrame, window: int = 20, task_bytes: int = 32 << 20) -> DataFrame:
@@ -223,10 +145,10 @@ def repeated_wording(documents: DataFrame, window: int = 20, task_bytes: int = 3
     """
     if window < 2:
         raise ValueError("a window has at least two words")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // task_bytes + 1
-    segments = 1 << (size // (2 * task_bytes)).bit_length()
-    text = text_or_empty()
-    texts = documents.select(F.pmod(F.xxhash64("doc_id", text), F.lit(buckets)).alias("bucket"), F.col("doc_id").cast("long").alias("doc_id"),
-                             F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    return _left_over(texts, _repeats(texts, _hits(texts, segments, window // 2), segments, window), window)
+    texts, _, segments = in_buckets(documents, task_bytes)
+
+    def blocks_and_runs(texts: hashing.Texts) -> Keys:
+        run, text, start = word_runs(texts, window // 2)
+        return run, text, start % (window // 2) == 0
+
+    return _left_over(texts, _repeats(texts, repeated(texts, segments, blocks_and_runs), segments, window), window)

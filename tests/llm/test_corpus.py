@@ -70,8 +70,8 @@ def test_exact_copies_keep_the_longest_then_the_first(documents):
     assert {i: (r.keep_id, r.group_size, r.kept) for i, r in by_id(exact_copies.exact_copies(documents)).items()} == expected
 
 
-@pytest.mark.parametrize("segment_bytes", [8 << 20, 2000, 0])
-def test_repeated_passages_equal_a_search_of_all_windows(documents, segment_bytes):
+@pytest.mark.parametrize("task_bytes, common", [(32 << 20, 50_000), (2000, 50_000), (2000, 3), (32 << 20, 1)])
+def test_repeated_passages_equal_a_search_of_all_windows(documents, task_bytes, common):
     seen, expected = {}, {}
     for i, text in enumerate(texts()):
         data = (text or "").encode()
@@ -81,7 +81,7 @@ def test_repeated_passages_equal_a_search_of_all_windows(documents, segment_byte
                 gone[k:k + 50] = True
         runs = int(np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
         expected[i] = (int(gone.sum()), runs, hashlib.sha256(bytes(np.frombuffer(data, np.uint8)[~gone])).hexdigest())
-    found = by_id(repeated_passages.repeated_passages(documents, segment_bytes=segment_bytes))
+    found = by_id(repeated_passages.repeated_passages(documents, task_bytes=task_bytes, common=common))
     assert {i: (r.n_removed, r.n_spans, r.kept_sha256) for i, r in found.items()} == expected
 
 
