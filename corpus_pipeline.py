@@ -36,14 +36,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document holds; texts of nothing else go."""
-    cut = repeated_passages(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("kept_text").alias("_text"))
-    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash"))
-    text = F.coalesce("_text", docs["text"])
-    changed = {"text": text} | ({"n_chars": F.when(F.col("_id").isNull(), docs["n_chars"]).otherwise(F.length(text))
-                                 .cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    left = docs.join(cut.distinct(), same, "left").where(F.col("_id").isNull() | (F.col("_text") != ""))
-    return left.select(*(changed.get(c, docs[c]).alias(c) for c in docs.columns))
+    others = {c: f"c{k}" for k, c in enumerate(docs.columns)}  # names of their own, whatever the columns are called
+    row = F.struct(docs["text"].isNull().alias("no_text"), *(docs[c].alias(k) for c, k in others.items() if c != "text"))
+    cut = repeated_passages(docs, kept=row)
+    changed = F.col("n_removed") > 0
+    columns = {c: F.col(f"kept.{k}") for c, k in others.items()} | {"text": F.when(~F.col("kept.no_text"), F.col("kept_text"))}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return cut.where(~changed | (F.col("kept_text") != "")).select(*(column.alias(c) for c, column in columns.items()))
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
