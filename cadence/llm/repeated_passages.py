@@ -24,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, types as T
 
 from cadence.llm import hashing
+from cadence.llm.corpus import binary_pieces
 from cadence.llm.repeated_keys import Keys, Repeated, cut, in_buckets, joined, repeated
 from cadence.llm.suffix_order import same_start, suffix_order
 
 #: Bytes of the runs that are hashed for anchors.
 RUN = 16
-#: Bytes of text whose stretches are compared together: suffixes are sorted in memory, best in a cache.
-GROUP_BYTES = 4 << 20
+#: Parts of a group that are compared one after the other: suffixes are sorted fastest in a cache.
+PARTS = 32
 
 
 @dataclass
@@ -74,6 +75,12 @@ def stretches(texts: hashing.Texts, length: int) -> Stretches:
     return Stretches(np.flatnonzero(long)[text], first, windows, key)
 
 
+def bytes_of(column: pa.Array) -> np.ndarray:
+    """The bytes of all values of a binary column without nulls."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4)
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+
+
 @dataclass
 class Pieces:
     """Stretches of text to compare: group of their anchor, hash of their bytes, document, text
@@ -88,10 +95,8 @@ class Pieces:
     data: np.ndarray
 
     def take(self, rows: np.ndarray) -> Pieces:
-        size, first = self.size[rows], (np.cumsum(self.size) - self.size)[rows]
-        ends = np.cumsum(size)
-        data = self.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-        return Pieces(self.group[rows], self.content[rows], self.doc[rows], self.text[rows], self.start[rows], size, data)
+        data = binary_pieces(self.data, self.size).take(pa.array(rows, pa.int64()))
+        return Pieces(self.group[rows], self.content[rows], self.doc[rows], self.text[rows], self.start[rows], self.size[rows], bytes_of(data))
 
 
 def settle_equal(pieces: Pieces) -> tuple[np.ndarray, Pieces]:
@@ -191,7 +196,7 @@ def _spans(texts: DataFrame, anchors: DataFrame, segments: int, groups: int, len
                 text, first, size = here.text[again], here.first[again], here.windows[again] + length - 1
                 ends = np.cumsum(size)
                 data = chunk.data[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-                group = np.where(common[again], -1, (here.key[again] % np.uint64(groups)).astype(np.int64))
+                group = np.where(common[again], -1, (here.key[again] % np.uint64(groups * PARTS)).astype(np.int64))
                 content = hashing.range_hashes(hashing.range_sums(chunk.data), first, first + size)
                 found.append(Pieces(group, content, ids[chunk.first + text], hashes[chunk.first + text], first - chunk.starts[text], size, data))
         return Pieces(*(np.concatenate([getattr(f, c) for f in found]) for c in Pieces.__annotations__))
@@ -200,12 +205,15 @@ def _spans(texts: DataFrame, anchors: DataFrame, segments: int, groups: int, len
         """What a bucket has to compare with others, after it has compared equal pieces itself."""
         bucket = (texts if len(texts) else anchors)["bucket"][0].as_py()
         gone, rest = settle_equal(pieces_of(texts, Repeated(anchors, segments)))
-        common, rest = rest.take(np.flatnonzero(rest.group < 0)), rest.take(np.flatnonzero(rest.group >= 0))
-        windows, more = common_windows(common, length)
+        windows, more = common_windows(rest.take(np.flatnonzero(rest.group < 0)), length)
         gone = np.concatenate([gone, more]).astype(np.int64)
-        rest = rest.take(np.argsort(rest.group, kind="stable"))
-        groups_used, blobs = cut(rest.group, rest.doc, rest.text, rest.start.astype("<i4"), rest.size.astype("<i4"))
-        ends = np.append(0, np.cumsum(rest.size))[np.append(np.searchsorted(rest.group, groups_used), len(rest.group))]
+        by = np.argsort(rest.group, kind="stable")
+        rest = rest.take(by[np.count_nonzero(rest.group < 0):])
+        # A piece is shorter than two windows, so that its part fits behind its size.
+        sizes = (rest.size | rest.group % PARTS << 8).astype("<i4")
+        target = rest.group // PARTS
+        groups_used, blobs = cut(target, rest.doc, rest.text, rest.start.astype("<i4"), sizes)
+        ends = np.append(0, np.cumsum(rest.size))[np.append(np.searchsorted(target, groups_used), len(target))]
         blobs.append(pa.array([rest.data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()))
         target = windows[:, 0] % groups
         by = np.argsort(target, kind="stable")
@@ -228,11 +236,15 @@ def _spans(texts: DataFrame, anchors: DataFrame, segments: int, groups: int, len
             later = by[doc[by] > np.repeat(doc[by][first], np.diff(np.append(first, len(by))))]
             spans = np.stack([doc[later], later, start[later], start[later] + length], 1)
         else:
-            size, data = joined(table["sizes"], "<i4").astype(np.int64), joined(table["data"], "u1")
-            ends = np.cumsum(size)
-            content = hashing.range_hashes(hashing.range_sums(data), ends - size, ends)
-            gone, rest = settle_equal(Pieces(row, content, doc, row, start, size, data))
-            spans = np.concatenate([gone, repeated_windows(rest, length)]).astype(np.int64)
+            part, size = np.divmod(joined(table["sizes"], "<i4").astype(np.int64), 256)
+            pieces, spans = Pieces(part, row, doc, row, start, size, joined(table["data"], "u1")), []
+            for k in np.unique(part):
+                here = pieces.take(np.flatnonzero(part == k))
+                ends = np.cumsum(here.size)
+                here.content = hashing.range_hashes(hashing.range_sums(here.data), ends - here.size, ends)
+                gone, rest = settle_equal(here)
+                spans += [gone, repeated_windows(rest, length)]
+            spans = np.concatenate(spans).astype(np.int64)
         row = spans[:, 1].copy()
         spans[:, 1] = text[row]
         return _span_rows(bucket[row], spans)
@@ -269,7 +281,7 @@ def _left_over(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return texts.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(leave, T.StructType([*schema, *kept]))
 
 
-def repeated_passages(documents: DataFrame, length: int = 50, kept: Column | None = None, task_bytes: int = 32 << 20,
+def repeated_passages(documents: DataFrame, length: int = 50, kept: Column | None = None, task_bytes: int = 16 << 20,
                       common: int = 50_000) -> DataFrame:
     """Removes from every text each byte that a string of ``length`` bytes covers which also
     starts in a document with a smaller id.
@@ -293,5 +305,4 @@ def repeated_passages(documents: DataFrame, length: int = 50, kept: Column | Non
         return here.key, here.text, np.ones(len(here.key), bool)
 
     anchors = repeated(texts, segments, anchors_of, common)
-    groups = size // min(GROUP_BYTES, task_bytes) + 1
-    return _left_over(texts, _spans(texts, anchors, segments, groups, length))
+    return _left_over(texts, _spans(texts, anchors, segments, size // task_bytes + 1, length))
