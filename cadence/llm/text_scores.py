@@ -3,9 +3,9 @@
 Counts of words and word pairs are gathered over the whole corpus by hash. They are kept
 in a log-frequency Bloom filter: a count's logarithm is rounded down to a level, and the
 entry is stored once for each level up to it. A reader probes level after level until one
-is missing, which gives the count back to within a factor of two. Small counts that do not
-fit in the filter stay in a table and are joined with the texts that need them. Probabilities
-mix the pair with the word alone.
+is missing, which gives the count back to within a factor of two. Words and pairs have half of
+the room each. Small counts that do not fit in the filter stay in a table; tokens that need them
+are sent there, in one shuffle. Probabilities mix the pair with the word alone.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm import hashing
-from cadence.llm.corpus import bucket_count, saved
+from cadence.llm.corpus import binary_pieces, bucket_count, saved
 
 #: Stands for the end of a text, and for what lies before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 _PROBES = 4
+_LEVELS = np.uint64(0xFFF)
 _BITS_EACH = 10
 #: Words whose exact counts every worker holds, at most; rarer ones are joined.
 COMMON_WORDS = 2_000_000
@@ -104,7 +105,7 @@ def _segment(entries: np.ndarray, n: int) -> np.ndarray:
     return (entries >> np.uint64(65 - n.bit_length())).astype(np.int64)
 
 
-def _counted(documents: DataFrame, buckets: int, gather_bytes: int = 16 << 20) -> DataFrame:
+def _counted(documents: DataFrame, buckets: int, gather_bytes: int = 48 << 20) -> DataFrame:
     """Counts of words (order 1) and pairs (order 2) of parts of the input, by bucket of hash."""
     names = ["segment", "order", "entries", "counts"]
 
@@ -140,33 +141,34 @@ def _merged(counted: DataFrame, most_bits: int) -> DataFrame:
     words, and the entries that the filter leaves out with their levels."""
 
     def run(table: pa.Table) -> pa.Table:
-        both = {}
-        for order in (1, 2):
+        both, filters, out = {}, {}, []
+        for order, name in ((1, "word"), (2, "pair")):
             rows = table.filter(pc.equal(table["order"], order))
             entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), np.uint64)
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4")
             by = np.argsort(entries)
             entries, counts = entries[by], counts[by].astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])) if len(entries) else by
-            both[order] = entries[first], np.add.reduceat(counts, first) if len(first) else counts
-        entries, counts = (np.concatenate([both[1][i], both[2][i]]) for i in (0, 1))
-        level = levels(counts)
-        bits, lowest = filter_segment(entries, level, most_bits)
-        out = level < lowest
-        return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary()),
-                         "lowest": pa.array([lowest], pa.int32()),
+            entries, counts = both[order] = entries[first], np.add.reduceat(counts, first) if len(first) else counts
+            level = levels(counts)
+            bits, lowest = filter_segment(entries, level, most_bits // 2)
+            filters |= {f"{name}_bits": pa.array([bits.tobytes()], pa.binary()), f"{name}_lowest": pa.array([lowest], pa.int32())}
+            out.append((entries[level < lowest], level[level < lowest]))
+        entries, level = (np.concatenate(c) for c in zip(*out, strict=True))
+        return pa.table({"segment": table["segment"][:1], **filters,
                          "words": pa.array([both[1][0].view(np.int64)], pa.list_(pa.int64())),
                          "counts": pa.array([both[1][1]], pa.list_(pa.int64())),
-                         "left_out": pa.array([entries[out].view(np.int64)], pa.list_(pa.int64())),
-                         "levels": pa.array([level[out].astype(np.int8)], pa.list_(pa.int8()))})
+                         "left_out": pa.array([entries.view(np.int64)], pa.list_(pa.int64())),
+                         "levels": pa.array([level.astype(np.int8)], pa.list_(pa.int8()))})
 
     return counted.groupBy("segment").applyInArrow(
-        run, "segment int, bits binary, lowest int, words array<long>, counts array<long>, left_out array<long>, levels array<tinyint>")
+        run, "segment int, word_bits binary, word_lowest int, pair_bits binary, pair_lowest int, words array<long>, counts array<long>, "
+             "left_out array<long>, levels array<tinyint>")
 
 
-def _count_filter(merged: DataFrame, segments: int) -> CountFilter:
+def _count_filter(merged: DataFrame, segments: int, name: str) -> CountFilter:
     parts, lowest = [np.zeros(8, np.uint8)] * segments, np.zeros(segments, np.int64)
-    for r in merged.select("segment", "bits", "lowest").toLocalIterator():
+    for r in merged.select("segment", F.col(f"{name}_bits").alias("bits"), F.col(f"{name}_lowest").alias("lowest")).toLocalIterator():
         parts[r["segment"]], lowest[r["segment"]] = np.frombuffer(r["bits"], np.uint8), r["lowest"]
     sizes = np.array([8 * len(p) for p in parts], np.uint64)
     return CountFilter(np.concatenate(parts), np.cumsum(sizes) - sizes, sizes, lowest)
@@ -178,8 +180,8 @@ def _chance(together, before, alone, pair_weight: float, total: float):
 
 
 def _open_scores(scored: DataFrame, merged: DataFrame, pair_weight: float, total: float) -> DataFrame:
-    """Per row, the summed logarithms of the probabilities of its ``open`` tokens, whose missing
-    counts are looked up among those that the filter leaves out."""
+    """Per row, the summed logarithms of the probabilities of its ``open`` tokens: those for which the
+    filter lacks a word. All counts are looked up among those that it leaves out."""
     rare = merged.select(F.explode(F.arrays_zip("left_out", "levels")).alias("e")).select(
         F.col("e.left_out").alias("entry"), F.col("e.levels").alias("level"))
     usual = F.when(F.col("level") > 1, 0.75 * F.pow(F.lit(2.0), "level")).otherwise(F.coalesce("level", F.lit(0)).cast("double"))
@@ -199,6 +201,59 @@ def _open_scores(scored: DataFrame, merged: DataFrame, pair_weight: float, total
     return whole.groupBy("row").agg(F.sum(F.log10(chance)).alias("more_score"))
 
 
+def _pair_codes(pair: np.ndarray, alone: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A pair and the levels of its word and of the word before, in 8 bytes: 52 bits of the hash, 6 each."""
+    return pair & ~_LEVELS | (levels(alone) << 6 | levels(before)).astype(np.uint64)
+
+
+def _pair_scores(scored: DataFrame, merged: DataFrame, segments: int, pair_weight: float, total: float) -> DataFrame:
+    """Per row, the summed logarithms of the probabilities of its tokens in ``pairs``, for which the
+    filter lacks just the pair. Each segment looks up its pairs of all texts at once."""
+
+    def gather(batches):
+        for batch in batches:
+            values = batch["pairs"].to_pylist()
+            codes = np.frombuffer(b"".join(values), np.uint64)
+            row = np.repeat(batch["row"].to_numpy(), [len(v) // 8 for v in values])
+            segment, part = _segment(codes, segments), row >> 40
+            by = np.lexsort((row, part, segment))
+            # Rows of one part and segment ascend in small steps, which compress well.
+            steps = np.diff(row[by], prepend=0)
+            new = np.flatnonzero(np.diff(segment[by], prepend=-1) | np.diff(part[by], prepend=-1))
+            steps[new] = 0
+            ends = np.append(new, len(by))[1:]
+            blobs = [pa.array([c[a:b].tobytes() for a, b in zip(new, ends, strict=True)], pa.binary()) for c in (codes[by], steps.astype("<i4"))]
+            yield pa.RecordBatch.from_arrays([pa.array(segment[by][new].astype(np.int32)), pa.array(row[by][new]), *blobs],
+                                             ["segment", "first", "codes", "steps"])
+
+    def look_up(sent: pa.Table, merged: pa.Table) -> pa.Table:
+        entries, level = (merged[c].combine_chunks().flatten().to_numpy() for c in ("left_out", "levels"))
+        entries = entries.view(np.uint64) & ~_LEVELS
+        by = np.argsort(entries, kind="stable")
+        entries, level = entries[by], level[by].astype(np.int64)
+        rows = []
+        for first, codes, steps in zip(*(sent[c].to_pylist() for c in ("first", "codes", "steps")), strict=True):
+            codes, row = np.frombuffer(codes, np.uint64), first + np.cumsum(np.frombuffer(steps, "<i4"), dtype=np.int64)
+            at = np.minimum(np.searchsorted(entries, codes & ~_LEVELS), max(len(entries) - 1, 0))
+            found = np.where(entries[at] == codes & ~_LEVELS, level[at], 0) if len(entries) else np.zeros(len(codes), np.int64)
+            alone, before = (usual_count((codes >> np.uint64(shift) & np.uint64(63)).astype(np.int64)) for shift in (6, 0))
+            chance = _chance(np.minimum(usual_count(found), np.minimum(alone, before)), before, alone, pair_weight, total)
+            new = np.flatnonzero(np.diff(row, prepend=-1))
+            rows.append((first >> 40, row[new].tobytes(), np.add.reduceat(np.log10(chance), new).tobytes()))
+        part, row, score = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.table({"part": pa.array(part, pa.int64()), "rows": pa.array(row, pa.binary()), "scores": pa.array(score, pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        row, score = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("rows", np.int64), ("scores", np.float64)))
+        found, place = np.unique(row, return_inverse=True)
+        return pa.table({"row": found, "pair_score": np.bincount(place, score, len(found))})
+
+    sent = scored.where("octet_length(pairs) > 0").select("row", "pairs").mapInArrow(gather, "segment int, first long, codes binary, steps binary")
+    parts = sent.groupBy("segment").cogroup(merged.select("segment", "left_out", "levels").groupBy("segment")).applyInArrow(
+        look_up, "part long, rows binary, scores binary")
+    return parts.groupBy("part").applyInArrow(add_up, "row long, pair_score double")
+
+
 def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, filter_bytes: int = 64 << 20,
                 pair_weight: float = 500.0) -> DataFrame:
     """Log10 probability of every text.
@@ -230,12 +285,12 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
     common = words.where(F.col("n") >= least).toArrow()
     known = common["word"].to_numpy().view(np.uint64)
     by = np.argsort(known)
-    count_filter = _count_filter(merged, segments)
-    model = spark.sparkContext.broadcast((count_filter, known[by], common["n"].to_numpy()[by].astype(np.float64)))
+    word_filter, pair_filter = (_count_filter(merged, segments, name) for name in ("word", "pair"))
+    model = spark.sparkContext.broadcast((word_filter, pair_filter, known[by], common["n"].to_numpy()[by].astype(np.float64)))
     total = math.log10(train_tokens + distinct + 1)
 
     def run(batches):
-        counts_of, known, seen = model.value
+        word_filter, pair_filter, known, seen = model.value
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for texts in hashing.chunks(batch["text"]):
@@ -246,14 +301,16 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
                 at = np.minimum(np.searchsorted(known, distinct_words), max(len(known) - 1, 0))
                 found = known[at] == distinct_words if len(known) else np.zeros(len(at), bool)
                 exact = np.where(found, seen[at], 0.0) if len(known) else np.zeros(len(at))
-                alone = counts_of.count(distinct_words)
+                alone = word_filter.count(distinct_words)
                 alone = np.where(np.isnan(alone) & found, usual_count(levels(exact)), alone)[place]
                 before = np.concatenate([[0.0], alone[:-1]])
                 before[ends - counts] = alone[ends - 1]  # the end of a text also comes before its first word
                 previous = np.concatenate([[END], word[:-1]])
-                together = counts_of.count(pair)
+                together = pair_filter.count(pair)
                 chance = _chance(np.minimum(together, np.minimum(before, alone)), before, alone, pair_weight, total)
-                rare, unsure = ~found[place], np.isnan(chance)
+                rare, unsure = ~found[place], np.isnan(alone) | np.isnan(before)
+                no_pair = np.isnan(together) & ~unsure
+                codes = _pair_codes(pair[no_pair], alone[no_pair], before[no_pair])
                 here = batch.slice(texts.first, len(counts))
                 lists = lambda chosen, values: pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(sums(chosen.astype(np.int64)))]).astype(np.int32)), values)
@@ -263,19 +320,23 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(counts)) + number), here["doc_id"].cast(pa.int64()), here["held_out"],
                      pa.array(counts), pa.array(sums(found[place].astype(np.int64))),
-                     pa.array(sums(np.log10(exact + 1)[place]) - counts * total), pa.array(sums(np.log10(np.where(unsure, 1.0, chance)))),
+                     pa.array(sums(np.log10(exact + 1)[place]) - counts * total), pa.array(sums(np.log10(np.where(unsure | no_pair, 1.0, chance)))),
                      lists(rare, pa.array(word[rare].view(np.int64))),
-                     lists(unsure, pa.StructArray.from_arrays(missing + counted, ["word", "previous", "pair", "alone", "before", "together"]))],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "open"])
+                     lists(unsure, pa.StructArray.from_arrays(missing + counted, ["word", "previous", "pair", "alone", "before", "together"])),
+                     binary_pieces(codes, sums(no_pair.astype(np.int64)))],
+                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "open", "pairs"])
                 number += len(counts)
 
     scored = saved(rows.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, "
                                         "base_score double, score double, rare array<long>, open array<struct<word long, previous long, "
-                                        "pair long, alone double, before double, together double>>"), "text-scores")
+                                        "pair long, alone double, before double, together double>>, pairs binary"), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word")
     more = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
     joined, score = scored.join(more, "row", "left"), F.col("score")
-    if count_filter.lowest.any():
+    if pair_filter.lowest.any():
+        joined = joined.join(_pair_scores(scored, merged, segments, pair_weight, total), "row", "left")
+        score = score + F.coalesce("pair_score", F.lit(0.0))
+    if word_filter.lowest.any():
         joined = joined.join(_open_scores(scored, merged, pair_weight, total), "row", "left")
         score = score + F.coalesce("more_score", F.lit(0.0))
     return joined.select(

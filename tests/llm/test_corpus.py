@@ -123,6 +123,14 @@ def test_scores_have_exact_word_counts_and_prefer_seen_text(documents):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_pairs_without_room_in_the_filter_are_looked_up(documents, monkeypatch):
+    used, look_up = [], text_scores._pair_scores
+    monkeypatch.setattr(text_scores, "_pair_scores", lambda *args: used.append(look_up(*args)) or used[-1])
+    none, some = (by_id(text_scores.text_scores(documents, filter_bytes=n)) for n in (1, 8192))
+    assert len(used) == 2 and used[1].count() > 10
+    assert all(some[i].score == pytest.approx(r.score, rel=0.03) for i, r in none.items())
+
+
 def test_scores_use_the_counts_that_the_filter_has_no_room_for(documents):
     whole, none = (by_id(text_scores.text_scores(documents, filter_bytes=n)) for n in (64 << 20, 1))
     tokens = {i: [*WORDS.findall((t or "").lower()), None] for i, t in enumerate(texts())}
