@@ -4,8 +4,9 @@ Counts of words and word pairs are gathered over the whole corpus by hash. They
 in a log-frequency Bloom filter: a count's logarithm is rounded down to a level, and the
 entry is stored once for each level up to it. A reader probes level after level until one
 is missing, which gives the count back to within a factor of two. Words and pairs have half of
-the room each. Small counts that do not fit in the filter stay in a table; tokens that need them
-are sent there, in one shuffle. Probabilities mix the pair with the word alone.
+the room each. Pairs seen once, which are the most, stay in a table at any size of the corpus, as
+do other small counts that do not fit; tokens that need them are sent there, in one shuffle.
+Probabilities mix the pair with the word alone.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from cadence.llm.corpus import binary_pieces, bucket_count, saved
 END = np.uint64(0x5851F42D4C957F2D)
 _PROBES = 4
 _LEVELS = np.uint64(0xFFF)
+#: The bits that are kept of a pair's hash.
+_PAIR = np.uint64(0xFFFFFFFFFFFF0000)
 _BITS_EACH = 10
 #: Words whose exact counts every worker holds, at most; rarer ones are joined.
 COMMON_WORDS = 2_000_000
@@ -38,7 +41,18 @@ def tokens(texts: hashing.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.cumsum(counts)
     words = np.insert(words, ends, END)
     before = np.concatenate([[END], words[:-1]])  # behind the end of a text the next one starts
-    return words, hashing.mix(before * np.uint64(3) + hashing.mix(words)), counts + 1
+    return words, hashing.mix(before * np.uint64(3) + hashing.mix(words)) & _PAIR, counts + 1
+
+
+def _packed(pairs: np.ndarray) -> bytes:
+    """Ascending pairs as small steps of their upper half, which compress well, and 2 further bytes each."""
+    return np.diff(pairs >> np.uint64(32), prepend=np.uint64(0)).astype("<u4").tobytes() + (pairs >> np.uint64(16)).astype("<u2").tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    n = len(data) // 6
+    upper, lower = np.frombuffer(data, "<u4", n), np.frombuffer(data, "<u2", n, 4 * n)
+    return np.cumsum(upper, dtype=np.uint64) << np.uint64(32) | lower.astype(np.uint64) << np.uint64(16)
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -113,9 +127,9 @@ def _counted(documents: DataFrame, buckets: int, gather_bytes: int = 48 << 20) -
         entries, counts = np.unique(np.concatenate(found), return_counts=True)
         ends = np.searchsorted(_segment(entries, buckets), np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(ends))
-        cut = lambda x: pa.array([x[ends[b]:ends[b + 1]].tobytes() for b in used], pa.binary())
+        cut = lambda x, pack=np.ndarray.tobytes: pa.array([pack(x[ends[b]:ends[b + 1]]) for b in used], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(np.full(len(used), order, np.int32)),
-                                           cut(entries), cut(counts.astype("<u4"))], names)
+                                           cut(entries, _packed) if order == 2 else cut(entries), cut(counts.astype("<u4"))], names)
 
     def run(batches):
         words, pairs, size = [], [], 0
@@ -144,14 +158,17 @@ def _merged(counted: DataFrame, most_bits: int) -> DataFrame:
         both, filters, out = {}, {}, []
         for order, name in ((1, "word"), (2, "pair")):
             rows = table.filter(pc.equal(table["order"], order))
-            entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), np.uint64)
+            read = _unpacked if order == 2 else lambda data: np.frombuffer(data, np.uint64)
+            entries = np.concatenate([np.zeros(0, np.uint64), *map(read, rows["entries"].to_pylist())])
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4")
             by = np.argsort(entries)
             entries, counts = entries[by], counts[by].astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], entries[1:] != entries[:-1]])) if len(entries) else by
             entries, counts = both[order] = entries[first], np.add.reduceat(counts, first) if len(first) else counts
             level = levels(counts)
-            bits, lowest = filter_segment(entries, level, most_bits // 2)
+            often = level >= order  # pairs seen once stay out
+            bits, lowest = filter_segment(entries[often], level[often], most_bits // 2)
+            lowest = max(lowest, order) if order == 2 else lowest
             filters |= {f"{name}_bits": pa.array([bits.tobytes()], pa.binary()), f"{name}_lowest": pa.array([lowest], pa.int32())}
             out.append((entries[level < lowest], level[level < lowest]))
         entries, level = (np.concatenate(c) for c in zip(*out, strict=True))
