@@ -127,7 +127,7 @@ def _counted(documents: DataFrame, buckets: int, gather_bytes: int = 48 << 20) -
         entries, counts = np.unique(np.concatenate(found), return_counts=True)
         ends = np.searchsorted(_segment(entries, buckets), np.arange(buckets + 1))
         used = np.flatnonzero(np.diff(ends))
-        cut = lambda x, pack=np.ndarray.tobytes: pa.array([pack(x[ends[b]:ends[b + 1]]) for b in used], pa.binary())
+        cut = lambda x, pack=np.ndarray.tobytes: pa.array([pack(x[ends[b]:ends[b + 1]]) for b in used], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(np.full(len(used), order, np.int32)),
                                            cut(entries, _packed) if order == 2 else cut(entries), cut(counts.astype("<u4"))], names)
 
@@ -158,7 +158,7 @@ def _merged(counted: DataFrame, most_bits: int) -> DataFrame:
         both, filters, out = {}, {}, []
         for order, name in ((1, "word"), (2, "pair")):
             rows = table.filter(pc.equal(table["order"], order))
-            read = _unpacked if order == 2 else lambda data: np.frombuffer(data, np.uint64)
+            read = _unpacked if order == 2 else lambda data: np.frombuffer(data, np.uint64)
             entries = np.concatenate([np.zeros(0, np.uint64), *map(read, rows["entries"].to_pylist())])
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4")
             by = np.argsort(entries)
@@ -313,7 +313,7 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
             for texts in hashing.chunks(batch["text"]):
                 word, pair, counts = tokens(texts)
                 ends = np.cumsum(counts)
-                sums = lambda x: np.add.reduceat(x, ends - counts)
+                sums = lambda x: np.add.reduceat(x, ends - counts)
                 distinct_words, place = np.unique(word, return_inverse=True)
                 at = np.minimum(np.searchsorted(known, distinct_words), max(len(known) - 1, 0))
                 found = known[at] == distinct_words if len(known) else np.zeros(len(at), bool)
@@ -329,7 +329,7 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
                 no_pair = np.isnan(together) & ~unsure
                 codes = _pair_codes(pair[no_pair], alone[no_pair], before[no_pair])
                 here = batch.slice(texts.first, len(counts))
-                lists = lambda chosen, values: pa.ListArray.from_arrays(
+                lists = lambda chosen, values: pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(sums(chosen.astype(np.int64)))]).astype(np.int32)), values)
                 missing = [pa.array(entry[unsure].view(np.int64), mask=~np.isnan(count[unsure]))
                            for entry, count in ((word, alone), (previous, before), (pair, together))]

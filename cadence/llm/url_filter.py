@@ -47,7 +47,7 @@ def with_rules(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     longest = sorted(rules, key=lambda r: -len(r.pattern))
-    first = lambda value: F.coalesce(*(
+    first = lambda value: F.coalesce(*(
         F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in longest), F.lit(None).cast("string"))
     return parts.withColumns({"rule": first(lambda r: r.pattern), "rule_verdict": first(lambda r: r.verdict)})
 

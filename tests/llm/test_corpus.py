@@ -26,7 +26,7 @@ needs_tokenizers = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no
 
 def texts() -> list[str | None]:
     random.seed(5)
-    word = lambda: random.choice("oak elm ash fir yew bay fig box ivy may".split()) + str(random.randrange(40))
+    word = lambda: random.choice("oak elm ash fir yew bay fig box ivy may".split()) + str(random.randrange(40))
     base = [word() for _ in range(120)]
     near = [[word() if i % 40 == k else w for i, w in enumerate(base)] for k in range(6)]
     passage = " ".join(word() for _ in range(20))
@@ -137,7 +137,7 @@ def test_scores_use_the_counts_that_the_filter_has_no_room_for(documents):
     learnt = [t for i, t in tokens.items() if not whole[i].held_out]
     words, pairs = Counter(w for t in learnt for w in t), Counter(p for t in learnt for p in zip([None, *t], t, strict=False))
     total = sum(words.values()) + len(words) + 1
-    usual = lambda n: 0.75 * 2 ** n.bit_length() if n > 1 else n
+    usual = lambda n: 0.75 * 2 ** n.bit_length() if n > 1 else n
     for i, t in tokens.items():
         score = 0
         for a, b in zip([None, *t], t, strict=False):

@@ -13,7 +13,7 @@ import corpus_pipeline as pipeline
 @pytest.fixture(scope="module")
 def rows():
     random.seed(8)
-    say = lambda n: " ".join("".join(random.choices("abcdefgh", k=random.randrange(2, 8))) for _ in range(n))
+    say = lambda n: " ".join("".join(random.choices("abcdefgh", k=random.randrange(2, 8))) for _ in range(n))
     clean, passage = [say(80) for _ in range(12)], say(40)
     near = clean[2].rsplit(" ", 3)[0] + " one two three"
     texts = [*clean, clean[0], clean[1].replace(" ", "\n"), near, f"{say(60)} {passage}", f"{say(60)} {passage}", passage, None, "", "# $ % " * 30]

@@ -22,8 +22,8 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def texts() -> list[str | None]:
     """Made-up texts with copies, shared passages, periodic and empty ones."""
     random.seed(11)
-    word = lambda: random.choice("oak Elm ash fir yew bay Été ÉTÉ ivy".split()) + str(random.randrange(30))
-    words = lambda n: [word() for _ in range(n)]
+    word = lambda: random.choice("oak Elm ash fir yew bay Été ÉTÉ ivy".split()) + str(random.randrange(30))
+    words = lambda n: [word() for _ in range(n)]
     passage, base = words(25), words(90)
     out = [None, "", " \n\t", "-- !!", " ".join(base), "\n".join(base), " ".join(base[:19]), " ".join(base[5:25]), "go " * 70]
     out += [" ".join(words(k) + passage[k % 4:] + words(9)) for k in range(12)]
@@ -62,11 +62,11 @@ def test_repeated_wording_of_odd_tables(spark):
 
 
 def ranking(documents: dict[int, str | None], items: dict[int, str | None], limit: int) -> list[tuple]:
-    terms = lambda text: TERMS.findall((text or "").translate(LOWER))
+    terms = lambda text: TERMS.findall((text or "").translate(LOWER))
     counts = {i: Counter(terms(t)) for i, t in documents.items()}
     held, total = sum(1 for c in counts.values() if c), sum(sum(c.values()) for c in counts.values())
     holding = Counter(t for c in counts.values() for t in c)
-    weight = lambda t: math.floor(1000 * math.log((2 * held + 2) / (2 * holding[t] + 1)))
+    weight = lambda t: math.floor(1000 * math.log((2 * held + 2) / (2 * holding[t] + 1)))
     out = []
     for item, text in items.items():
         scores = []
@@ -121,7 +121,7 @@ def tree(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
 @pytest.mark.parametrize("width", [2, 8])
 def test_conversation_tree_equals_sets_of_prefixes(spark, width):
     random.seed(3)  # made-up chat turns, few enough different ones that conversations share many
-    say = lambda: random.choice([("user", "hi there"), ("user", ""), ("assistant", "hi there"), ("user", "a b c")])
+    say = lambda: random.choice([("user", "hi there"), ("user", ""), ("assistant", "hi there"), ("user", "a b c")])
     told = {c: [say() for _ in range(random.randrange(5))] for c in range(-9, 40)}
     told |= {50: [("user", "x")] * 9, 51: [("user", "x")] * 9, 52: [("user", "x")] * 11, 53: [("user", "y")] * 12}
     rows = [(c, None if t == 0 else t, r or None, x or None, "extra") for c, turns in told.items() for t, (r, x) in enumerate(turns)]
