@@ -63,7 +63,7 @@ def test_corrections_turn_published_sessions_into_the_true_ones(spark, request,
 
 def test_the_exchange_keeps_latin_plays(spark, sf001):
     before = spark.read.parquet(f"{sf001}/track_plays.parquet").select(*PLAY_COLUMNS).where("ts_ms IS NOT NULL").na.fill("").collect()
-    fits = lambda r: all(c <= "\xff" and c not in "\t\n" for v in r[:1] + r[2:] for c in v)
+    fits = lambda r: all(c <= "\xff" and c not in "\t\n" for v in r[:1] + r[2:] for c in v)
     after = Counter(map(tuple, logs.play_log_charset_exchange(spark, sf001).collect()))
     kept = Counter(tuple(r) for r in before if fits(tuple(r)))
     assert kept and not kept - after
