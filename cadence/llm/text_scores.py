@@ -295,7 +295,7 @@ def text_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2, fi
     sizes = words.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("tokens")).collect()
     train_tokens, distinct = sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes)
     least, room = 1 << 62, COMMON_WORDS
-    for r in sorted(sizes, key=lambda r: -r["level"]):
+    for r in sorted((r for r in sizes if r["level"] > 0), key=lambda r: -r["level"]):  # words seen once are joined at every size
         if (room := room - r["words"]) < 0:
             break
         least = 1 << r["level"]
