@@ -1,9 +1,9 @@
 """Quality rules whose thresholds come from the corpus.
 
 Every document gets measures that are rates per word or line. Quantile sketches of them
-are kept for each language and source; they merge, so that a small source is judged by its
-language and a small language by the whole corpus. A document fails a measure that lies
-far beyond the usual spread of its group. A group without outliers loses nothing.
+are kept for each language and source; they merge, so that the fewer documents a source has,
+the more its language counts, and the whole corpus for a small language. A document fails a
+measure that lies far beyond the upper quantiles of its group. A group without outliers loses nothing.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from cadence.llm.corpus import SPACE, plain_spaces, saved, text_or_empty
 
 WINDOW = 5
 
-#: Measures that fail a document when they are far above the usual, each with the least
-#: spread assumed: a group whose values hardly differ still allows that much times ``reach``.
-SPREADS = {"symbols_per_word": 0.03, "marks_per_word": 0.1, "capitals_per_word": 0.12, "repeated_lines": 0.04,
-           "repeated_words": 0.02, "letters_per_word": 0.5}
+#: Measures that fail a document when they are far above the usual, each with the least room
+#: above the usual. It decides only where most documents of a group have the same value.
+#: Repeated words are left to the fixed rule, which good documents come close to.
+LEAST_ROOM = {"symbols_per_word": 0.25, "marks_per_word": 0.2, "capitals_per_word": 0.2, "repeated_lines": 0.35,
+              "letters_per_word": 1.0}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -85,45 +86,48 @@ def repeated_window_words(rows: DataFrame, words: str) -> DataFrame:
 
 
 def with_measures(counted: DataFrame) -> DataFrame:
-    """Adds the rates that :data:`SPREADS` names and ``base_failed``, the rules that hold everywhere."""
+    """Adds the rates that :data:`LEAST_ROOM` names and ``base_failed``, the rules that hold everywhere."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     return counted.withColumns({
         "symbols_per_word": F.col("n_symbols") / words,
         "marks_per_word": F.col("n_marks") / words,
         "capitals_per_word": F.col("n_capitals") / words,
         "repeated_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "repeated_words": F.col("n_repeat_words") / words,
         "letters_per_word": F.col("word_chars") / words,
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     })
 
 
-def limits(measured: DataFrame, reach: float = 10.0, min_docs: int = 200) -> DataFrame:
+def limits(measured: DataFrame, reach: float = 25.0, usual_docs: int = 200) -> DataFrame:
     """The highest value of each measure that passes, for each language and source.
 
-    It lies ``reach`` times the usual spread (median less the 5th percentile, or the least
-    spread) above the median. A source with fewer than ``min_docs`` documents takes the
-    limits of its language, and one whose language has fewer, too, those of the whole corpus.
-    Their sketches are merged from those of the sources.
+    In each group it lies above the 80th percentile, by ``reach`` times the distance from the
+    median to that percentile or by the least room. A source of n documents takes the
+    share n^2 / (n^2 + ``usual_docs``^2) from its own limit and the rest from its language's, which is
+    mixed with that of the whole corpus in the same way. Their sketches are merged from those of the sources.
     """
 
     def high(sketch: str, least: float) -> Column:
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.05))
-        return middle + reach * F.greatest(middle - low, F.lit(least))
+        upper, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.8, 0.5))
+        return upper + F.greatest(reach * (upper - middle), F.lit(least))
+
+    def mixed(count: str, own: Column, wider: Column) -> Column:
+        n = F.col(count).cast("double")
+        share = n * n / (n * n + usual_docs * usual_docs)
+        return share * own + (1 - share) * wider
 
     by_source = measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SPREADS))
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in LEAST_ROOM))
     by_language = by_source.groupBy(F.col("lang").alias("whole_lang")).agg(
-        F.sum("n").alias("whole_n"), *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in SPREADS))
-    corpus = by_source.agg(*(F.kll_merge_agg_double(m).alias(f"corpus_{m}") for m in SPREADS))
+        F.sum("n").alias("whole_n"), *(F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in LEAST_ROOM))
+    corpus = by_source.agg(*(F.kll_merge_agg_double(m).alias(f"corpus_{m}") for m in LEAST_ROOM))
     groups = by_source.join(by_language, F.col("lang").eqNullSafe(F.col("whole_lang"))).crossJoin(F.broadcast(corpus))
     return groups.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *(
-        F.when(F.col("n") >= min_docs, high(m, least)).when(F.col("whole_n") >= min_docs, high(f"whole_{m}", least))
-        .otherwise(high(f"corpus_{m}", least)).alias(f"limit_{m}")
-        for m, least in SPREADS.items()))
+        mixed("n", high(m, least), mixed("whole_n", high(f"whole_{m}", least), high(f"corpus_{m}", least))).alias(f"limit_{m}")
+        for m, least in LEAST_ROOM.items()))
 
 
-def judge(documents: DataFrame, keep: list[str] | None = None, reach: float = 10.0, min_docs: int = 200) -> DataFrame:
+def judge(documents: DataFrame, keep: list[str] | None = None, reach: float = 25.0, usual_docs: int = 200) -> DataFrame:
     """Quality verdict of every document.
 
     documents: columns ``text`` (null: empty), ``lang`` and ``source`` (null is a group of its
@@ -134,9 +138,9 @@ def judge(documents: DataFrame, keep: list[str] | None = None, reach: float = 10
     """
     rows = documents.select(F.struct(*(keep or documents.columns)).alias("document"), "text", "lang", "source")
     measured = saved(with_measures(with_counts(rows)).drop("text"), "quality")
-    usual = limits(measured, reach, min_docs)
+    usual = limits(measured, reach, usual_docs)
     joined = measured.join(usual, F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source")))
     passed = ~F.col("base_failed")
-    for measure in SPREADS:
+    for measure in LEAST_ROOM:
         passed &= F.col(measure) <= F.col(f"limit_{measure}")
     return joined.select("document", *COUNTS, "base_failed", passed.alias("kept"))

@@ -112,6 +112,15 @@ def test_small_languages_are_judged_by_the_whole_corpus(spark):
     assert [r.doc_id for r in judged.where("NOT kept").select("document.doc_id").orderBy("doc_id").collect()] == [300, 302]
 
 
+def test_each_language_sets_its_own_limits(spark):
+    # Made up for this test: one language writes marks often and unevenly, the other never.
+    say = lambda marks: " ".join(f"word{k}{'!' * (k < marks)}" for k in range(20))
+    rows = [(i, say(i % 10 if i % 2 else 0), "loud" if i % 2 else "calm", "s") for i in range(2000)]
+    rows += [(2000, say(15), "loud", "s"), (2001, say(15), "calm", "s"), (2002, say(20) + "!" * 2000, "loud", "s")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"])
+    assert [r.doc_id for r in judged.where("NOT kept").select("document.doc_id").orderBy("doc_id").collect()] == [2001, 2002]
+
+
 def test_scores_have_exact_word_counts_and_prefer_seen_text(documents):
     found = by_id(text_scores.text_scores(documents))
     tokens = {i: [*WORDS.findall((t or "").lower()), None] for i, t in enumerate(texts())}
