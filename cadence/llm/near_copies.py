@@ -7,14 +7,16 @@
    1e-14, less than that of a collision of hashes. A set with few shingles emits as many as
    make a common one certain.
 3. The smallest document of each key is its hub. Documents go to the hubs of their keys,
-   where a signature tree finds the links. A large hub is split into parts, and each pair of
-   parts is searched by a task of its own.
-4. Groups are the connected components of the links.
+   where a signature tree finds the links.
+4. A large hub is split into parts. Each is searched by itself, together with a few sets of the
+   whole hub, which mostly ties a large group of near copies together. Only the sets outside
+   the hub's largest group are then compared with all its parts.
+5. Groups are the connected components of the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ from cadence.llm.corpus import saved
 KEYS = 24
 #: Sets of a hub that one task compares with as many others.
 PART = 2048
+#: About so many sets of a large hub go to all its parts at first, besides its smallest document.
+BRIDGES = 32
+#: Tasks over which the rows of one hub are spread when something is looked up by hub.
+SALTS = 64
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -62,17 +68,54 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _routes(first: DataFrame) -> DataFrame:
-    """For each set that shares a key: the hubs, and the number of parts of each."""
+def _hub_members(first: DataFrame) -> DataFrame:
+    """The sets that share a key with others, each with the hubs of its keys."""
     keyed = first.select("rep", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(keyed.join(hubs, "key").select("hub", "rep").distinct(), "hub-members")
-    parts = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
-    return members.join(parts, "hub").groupBy("rep").agg(F.collect_list(F.struct("hub", "parts")).alias("hubs"))
+    return saved(keyed.join(hubs, "key").select("hub", "rep").distinct(), "hub-members")
 
 
-def _members(texts: DataFrame, words: int) -> DataFrame:
-    """A row with the whole set for each hub, and for each pair of parts of a large hub."""
+def _with_hubs(members: DataFrame, hubs: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds the columns of ``hubs``, a row for each large hub, to its members."""
+    copies = hubs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return members.withColumn("salt", F.pmod(F.hash("rep"), F.lit(SALTS))).join(copies, ["hub", "salt"], how).drop("salt")
+
+
+def _open_members(members: DataFrame, large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large hubs that links may still tie together, with their parts.
+
+    The sets outside the largest group of a hub have the parts from 0 on and meet all parts; those
+    of the largest group have the parts after them and meet only the others' parts.
+    """
+    grouped = _with_hubs(members, large).join(groups, F.col("rep") == F.col("node"), "left").select(
+        "hub", "rep", F.coalesce("component", "rep").alias("group"))
+    grouped = saved(grouped, "large-hubs")
+    sizes = grouped.groupBy("hub", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("hub").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main"))
+    parts = lambda n: F.ceil(n / PART).cast("int")
+    sizes = sizes.where("n > main.n").select("hub", F.col("main.group").alias("main"), parts(F.col("main.n")).alias("main_parts"),
+                                             parts(F.col("n") - F.col("main.n")).alias("other_parts"))
+    inside = F.col("group") == F.col("main")
+    return _with_hubs(grouped, sizes).select(
+        "hub", "rep", F.when(inside, F.col("other_parts")).otherwise(0).alias("from"),
+        F.when(inside, F.col("main_parts")).otherwise(F.col("other_parts")).alias("parts"),
+        F.when(inside, F.col("other_parts")).otherwise(F.col("other_parts") + F.col("main_parts")).alias("meets"))
+
+
+def _own_part(own: int, hub: dict) -> list[tuple[int, int]]:
+    """The part that a set with the hash ``own`` is searched in, or all parts for a few of the sets."""
+    parts = hub["parts"]
+    everywhere = hub["leads"] or (own >> 32) % (parts * PART) < BRIDGES
+    return [(p, p) for p in (range(parts) if everywhere else [own % parts])]
+
+
+def _pairs_of_parts(own: int, hub: dict) -> list[tuple[int, int]]:
+    part = hub["from"] + own % hub["parts"]
+    return [(min(part, other), max(part, other)) for other in range(hub["meets"])]
+
+
+def _sets(documents: DataFrame, members: DataFrame, words: int, places: Callable[[int, dict], list[tuple[int, int]]]) -> DataFrame:
+    """A row with the whole set for each place of each member."""
 
     def run(batches):
         for batch in batches:
@@ -81,9 +124,8 @@ def _members(texts: DataFrame, words: int) -> DataFrame:
             for (doc_id, hubs), members in zip(routes, shingle_sets(batch["text"], words), strict=True):
                 own, data = int(xxhash.xxh64_intdigest(str(doc_id))), members.tobytes()
                 for hub in hubs:
-                    part = own % hub["parts"]
-                    for other in range(hub["parts"]):
-                        rows.append((hub["hub"], min(part, other), max(part, other), doc_id, data))
+                    for low, high in places(own, hub):
+                        rows.append((hub["hub"], low, high, doc_id, data))
                         size += len(data)
                 if size > 16 << 20:
                     yield _batch(rows)
@@ -91,7 +133,10 @@ def _members(texts: DataFrame, words: int) -> DataFrame:
             if rows:
                 yield _batch(rows)
 
-    return texts.select("doc_id", "text", "hubs").mapInArrow(run, "hub long, low int, high int, doc_id long, members binary")
+    hubs = F.collect_list(F.struct(*(c for c in members.columns if c != "rep")))
+    routes = members.groupBy(F.col("rep").alias("doc_id")).agg(hubs.alias("hubs"))
+    return documents.select("doc_id", "text").join(routes, "doc_id").select("doc_id", "text", "hubs").mapInArrow(
+        run, "hub long, low int, high int, doc_id long, members binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -128,6 +173,22 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def _groups(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The smallest set that links reach from each linked one."""
+    large = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts")).where("parts > 1")
+    large = saved(large, "hub-parts")
+    placed = _with_hubs(members, large, "left").select(
+        "hub", "rep", F.coalesce("parts", F.lit(1)).alias("parts"), (F.col("rep") == F.col("hub")).alias("leads"))
+    groups = components(_links(_sets(documents, placed, words, _own_part), percent))
+    if large.isEmpty():
+        return groups
+    rest = saved(_open_members(members, large, groups), "open-members")
+    if rest.isEmpty():
+        return groups
+    found = _links(_sets(documents, rest, words, _pairs_of_parts), percent)
+    return components(groups.union(found))
+
+
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """The group of near copies of every document.
 
@@ -142,8 +203,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     known = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     best = known.groupBy("digest").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
     first = saved(best.select("digest", F.col("first.doc_id").alias("rep"), F.col("first.keys").alias("keys")), "distinct-sets")
-    texts = documents.select("doc_id", "text").join(_routes(first).withColumnRenamed("rep", "doc_id"), "doc_id")
-    groups = components(_links(_members(texts, words), percent))
+    groups = _groups(documents, _hub_members(first), words, percent)
     named = first.select("digest", "rep").join(groups, F.col("rep") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "rep").alias("component_id"))
     return sketches.join(named, "digest", "left").select(

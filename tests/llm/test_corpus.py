@@ -47,7 +47,10 @@ def by_id(frame) -> dict:
     return {r.doc_id: r for r in rows}
 
 
-def test_near_copies_equal_all_pairs(documents):
+@pytest.mark.parametrize("part, bridges", [(2048, 32), (2, 0), (3, 2)])
+def test_near_copies_equal_all_pairs(documents, monkeypatch, part, bridges):
+    monkeypatch.setattr(near_copies, "PART", part)
+    monkeypatch.setattr(near_copies, "BRIDGES", bridges)
     sets, group = {}, {}
     for i, text in enumerate(texts()):
         words = WORDS.findall((text or "").lower())
@@ -62,6 +65,18 @@ def test_near_copies_equal_all_pairs(documents):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_group_of_near_copies_is_sent_in_proportion_to_its_size(spark, monkeypatch):
+    sent, links = [], near_copies._links
+    monkeypatch.setattr(near_copies, "PART", 50)
+    monkeypatch.setattr(near_copies, "BRIDGES", 4)
+    monkeypatch.setattr(near_copies, "_links", lambda sets, percent: sent.append(sets.groupBy("hub").count().agg(F.max("count")).first()[0]) or links(sets, percent))
+    for copies in (400, 800):
+        rows = [(i, " ".join(f"w{k}" for k in range(200)) + f" end{i}") for i in range(copies)]
+        found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert found.where("component_id = 0").count() == copies
+    assert len(sent) == 2 and sent[1] < 2.3 * sent[0]
+
+
 def test_exact_copies_keep_the_longest_then_the_first(documents):
     groups = defaultdict(list)
     for i, text in enumerate(texts()):
