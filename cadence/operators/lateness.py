@@ -137,3 +137,21 @@ def hourly_sessions(plays: DataFrame, settings: SessionSettings) -> DataFrame:
     # Sessions still open after the last batch are never emitted.
     return sessions.where(F.col("end_ms") + F.lit(gap) <= F.col("final_wm")).select(
         "user_id", "start_ms", "end_ms", "track_count")
+
+
+def emission_batches(sessions: DataFrame, marks: DataFrame, settings: SessionSettings) -> DataFrame:
+    """Adds ``batch``, the micro-batch after which each session of :func:`hourly_sessions` is emitted:
+    the first whose watermark reaches the session's last play plus the gap.
+
+    ``marks``: the table of :func:`batch_watermarks`. It is looked up by hour of event time: a rise of the
+    watermark later in the same hour, or else the first one after that hour.
+    """
+    hour = lambda ms: F.floor(ms / F.lit(HOUR_MS))
+    closing = sessions.withColumn("closes", F.col("end_ms") + F.lit(settings.gap_ms)).withColumn("hour", hour(F.col("closes")))
+    rises = marks.groupBy(F.col("wm_end").alias("at")).agg(F.min("batch").alias("batch"))
+    by_hour = rises.groupBy(hour(F.col("at")).alias("hour")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "batch"))).alias("rises"), F.min("batch").alias("first"))
+    after = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)  # a row per hour
+    hours = closing.select("hour").distinct().join(by_hour, "hour", "full").select("hour", "rises", F.min("first").over(after).alias("later"))
+    reached = F.get(F.filter("rises", lambda r: r["at"] >= F.col("closes")), F.lit(0))["batch"]
+    return closing.join(hours, "hour").select(*sessions.columns, F.coalesce(reached, "later").alias("batch"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from cadence.operators.lateness import arrival_batch, batch_watermarks, hourly_sessions, late_plays
+from cadence.operators.daily import board_changes
+from cadence.operators.lateness import arrival_batch, batch_watermarks, emission_batches, hourly_sessions, late_plays
 from cadence.operators.sessionize import session_counts
-from cadence.settings import DEFAULT_SESSIONS, SessionSettings
+from cadence.settings import DEFAULT_SESSIONS, HOUR_MS, SessionSettings
 from cadence.sources.broker import distinct_messages, message_id
 from cadence.sources.handoff import parse_user_track_messages
 from cadence.sources.tables import checkpointed, read_table
@@ -52,6 +53,14 @@ def stream_sessions_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_sessions(plays, GRACE_15_MIN)
 
 
+def stream_board_changes(spark: SparkSession, tables_dir: str, settings: SessionSettings = DEFAULT_SESSIONS) -> DataFrame:
+    """What the hourly stream changes on its running leaderboard, session by session."""
+    plays = checkpointed(arriving_plays(read_table(spark, tables_dir, "user_track_msgs")).where("ts_ms >= 0"))
+    emitted = emission_batches(hourly_sessions(plays, settings), batch_watermarks(plays, settings.grace_ms), settings)
+    return board_changes(checkpointed(emitted), settings.capacity).select(
+        (F.col("batch") * HOUR_MS).alias("hour_ms"), "change", "user_id", "start_ms", "end_ms", "track_count")
+
+
 def session_corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
     """What turns the ``published`` sessions into the ``complete`` ones: user_id, start_ms, end_ms, action
     (``add``, ``replace`` or ``withdraw``), published_count and true_count. Equal sessions need nothing."""

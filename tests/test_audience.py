@@ -9,11 +9,12 @@ from itertools import permutations
 import pytest
 
 from cadence.operators.audience import heard_together
-from cadence.plans import lateness, logs
+from cadence.plans import audience, lateness, logs
 from cadence.schemas import PLAY_COLUMNS, PLAYS
-from cadence.settings import LogFormat
+from cadence.settings import LogFormat, SessionSettings
 from cadence.sources import playlog
 from cadence.streaming import jobs
+from cadence.streaming.leaderboard import LeaderboardSink
 from conftest import rows
 
 MINUTE = 60_000
@@ -67,3 +68,62 @@ def test_the_exchange_keeps_latin_plays(spark, sf001):
     after = Counter(map(tuple, logs.play_log_charset_exchange(spark, sf001).collect()))
     kept = Counter(tuple(r) for r in before if fits(tuple(r)))
     assert kept and not kept - after
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_track_records_that_any_chain_links_have_one_main_record(spark, request, which):
+    tables = request.getfixturevalue(which)
+    fields = ("artist_id", "artist_name", "track_id", "track_name")
+    plays = spark.read.parquet(f"{tables}/track_plays.parquet").select(*fields).na.fill("").collect()
+    counts, leader, seen = Counter(tuple(r) for r in plays), {}, {}
+
+    def first(record):
+        while leader[record] != record:
+            record = leader[record]
+        return record
+
+    for record in counts:
+        leader[record] = record
+        names = tuple(record[k].strip(" ").lower() for k in (1, 3))
+        for sign in ([record[2]] if record[2] else []) + ([names] if all(names) else []):
+            leader[first(record)] = first(seen.setdefault(sign, record))
+    main = {}
+    for r in counts:
+        main.setdefault(first(r), []).append((-counts[r], r[1].encode(), r[3].encode(), r[0].encode(), r[2].encode(), r))
+    found = audience.track_identities(spark, tables).collect()
+    assert {tuple(r)[:4]: (r.plays, tuple(r)[5:]) for r in found} == {r: (n, min(main[first(r)])[5]) for r, n in counts.items()}
+    assert len(found) == len(counts) > len(main)
+
+
+@pytest.mark.parametrize("which, capacity", [("sf001", 50), ("sf001", 3), ("odd", 7)])
+def test_board_changes_rebuild_the_board_of_every_hour(spark, request, which, capacity):
+    tables, settings = request.getfixturevalue(which), SessionSettings(capacity=capacity)
+    plays = lateness.arriving_plays(spark.read.parquet(f"{tables}/user_track_msgs.parquet")).where("ts_ms >= 0").collect()
+    newest, reached = 0, []
+    for batch, times in sorted({b: max(p.ts_ms for p in plays if p.batch == b) for b in {p.batch for p in plays}}.items()):
+        newest = max(newest, times)
+        reached.append((batch, newest))
+    sessions = {}
+    for s in lateness.stream_sessions_late(spark, tables).collect():
+        batch = next(b for b, mark in reached if mark >= s.end_ms + 20 * MINUTE)
+        sessions.setdefault(batch, []).append((-s.track_count, s.end_ms, s.user_id.encode(), s.start_ms))
+    board, expect = [], set()
+    for batch in sorted(sessions):
+        new = sorted(board + sessions[batch])[:capacity]
+        expect |= {(batch * 60 * MINUTE, "enter", *s) for s in set(new) - set(board)} | {(batch * 60 * MINUTE, "leave", *s) for s in set(board) - set(new)}
+        board = new
+    found = [(r.hour_ms, r.change, -r.track_count, r.end_ms, r.user_id.encode(), r.start_ms)
+             for r in lateness.stream_board_changes(spark, tables, settings).collect()]
+    assert len(found) == len(expect) and set(found) == expect
+
+
+def test_a_running_board_publishes_each_change_once(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = LeaderboardSink(f"{out}/board", capacity=2, changes_dir=f"{out}/changes")
+    batches = [[("a", 5), ("b", 3)], [("c", 1)], [("d", 4)], [("e", 9), ("f", 8), ("g", 7)]]
+    for k in (0, 1, 1, 2, 3, 3):  # two batches are replayed
+        rows_in = [(user, 0, 10, count) for user, count in batches[k]]
+        sink(spark.createDataFrame(rows_in, "user_id string, start_ms long, end_ms long, track_count long"), k)
+    found = spark.read.parquet(f"{out}/changes").select("batch_id", "change", "user_id").collect()
+    assert sorted(map(tuple, found)) == [(0, "enter", "a"), (0, "enter", "b"), (2, "enter", "d"), (2, "leave", "b"),
+                                         (3, "enter", "e"), (3, "enter", "f"), (3, "leave", "a"), (3, "leave", "d")]
