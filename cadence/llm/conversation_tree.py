@@ -19,8 +19,9 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cadence.llm.corpus import SPACE, saved, text_or_empty
+from cadence.llm.corpus import SPACE, text_or_empty
 from cadence.operators.ranking import number_within
+from cadence.sources.tables import saved
 
 _ID_BYTES = 16
 

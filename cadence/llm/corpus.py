@@ -7,22 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-
-from cadence.sources.tables import new_run_dir
+from pyspark.sql import Column, SparkSession, functions as F
 
 #: Inside a character class: the ASCII white space that separates words.
 SPACE = r"\x20\x09-\x0D"
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as a table in the shared work folder and read back: computed once, and
-    safe when executors are lost."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cadence.llm.corpus import plain_spaces, saved, text_or_empty
+from cadence.llm.corpus import plain_spaces, text_or_empty
+from cadence.sources.tables import saved
 
 
 def without_space(text: Column) -> Column:

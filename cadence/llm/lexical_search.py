@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cadence.llm import hashing
-from cadence.llm.corpus import binary_pieces, saved, text_or_empty
+from cadence.llm.corpus import binary_pieces, text_or_empty
+from cadence.sources.tables import saved
 
 #: Bytes that part terms: all of ASCII but digits and letters.
 BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cadence.llm.corpus import SPACE, plain_spaces, saved, text_or_empty
+from cadence.llm.corpus import SPACE, plain_spaces, text_or_empty
+from cadence.sources.tables import saved
 
 WINDOW = 5
 

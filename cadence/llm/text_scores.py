@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm import hashing
-from cadence.llm.corpus import binary_pieces, bucket_count, saved
+from cadence.llm.corpus import binary_pieces, bucket_count
+from cadence.sources.tables import saved
 
 #: Stands for the end of a text, and for what lies before its first word.
 END = np.uint64(0x5851F42D4C957F2D)

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadence.llm.corpus import saved
 from cadence.llm.exact_copies import exact_copies
 from cadence.llm.jobs import tokenizer_file
 from cadence.llm.near_copies import near_copies
 from cadence.llm.packing import pack_documents
 from cadence.llm.quality import judge
 from cadence.llm.repeated_passages import repeated_passages
-from cadence.sources.tables import read_table
+from cadence.sources.tables import read_table, saved
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
