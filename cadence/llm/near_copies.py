@@ -1,11 +1,11 @@
 """Near copies: groups of documents linked by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles become one.
-2. Each set emits its smallest shingle hashes as keys. Two linked sets share one of them:
-   of the shingles of both in order of hash, each is common to both with a chance of at
-   least the similarity, so that after ``KEYS`` of them the chance of none in common is below
-   1e-14, less than that of a collision of hashes. A set with few shingles emits as many as
-   make a common one certain.
+2. Each set emits keys, each made of the sets' smallest shingles in two random orders. Two linked
+   sets have the same smallest shingle in one order with a chance of their similarity, and there
+   are so many keys that the chance of none in common is below 1e-14, less than that of a
+   collision of hashes. Texts that share a few phrases only, as most do in a large corpus, have
+   hardly ever a key in common, so that whole sets are sent for likely copies alone.
 3. The smallest document of each key is its hub. Documents go to the hubs of their keys,
    where a signature tree finds the links.
 4. A large hub is split into parts. Each is searched by itself, together with a few sets of the
@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from cadence.llm import hashing, signature_tree
 from cadence.operators.components import components
+from cadence.operators.membership import with_likely
 from cadence.sources.tables import saved
 
-KEYS = 24
+#: Odd factors that put shingle hashes into as many random orders.
+_ORDERS = np.random.default_rng(20).integers(0, 1 << 63, 4096, np.uint64) << np.uint64(1) | np.uint64(1)
 #: Sets of a hub that one task compares with as many others.
 PART = 2048
 #: About so many sets of a large hub go to all its parts at first, besides its smallest document.
@@ -49,10 +51,13 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def keys_of(members: np.ndarray, percent: int) -> np.ndarray:
-    """The hashes of which a linked set has at least one among its own."""
-    certain = len(members) - -(-percent * len(members) // 100) + 1
-    needed = int(np.ceil(np.log(1e-14) / np.log(1 - percent / 100))) if percent < 100 else 1
-    return members[:min(certain, max(needed, KEYS))]
+    """Hashes of which two linked sets have at least one in common."""
+    together = min(percent / 100, 0.99) ** 2
+    orders = _ORDERS[:2 * int(np.ceil(np.log(1e-14) / np.log(1 - together)))]
+    step = max(1, (1 << 15) // len(members))  # so many orders at once fit in a processor cache
+    least = np.concatenate([np.multiply.outer(orders[k:k + step], members).min(axis=1) for k in range(0, len(orders), step)])
+    least = least.reshape(-1, 2)
+    return hashing.mix(hashing.mix(least[:, 0] + np.arange(len(least), dtype=np.uint64)) + least[:, 1])
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -135,7 +140,8 @@ def _sets(documents: DataFrame, members: DataFrame, words: int, places: Callable
 
     hubs = F.collect_list(F.struct(*(c for c in members.columns if c != "rep")))
     routes = members.groupBy(F.col("rep").alias("doc_id")).agg(hubs.alias("hubs"))
-    return documents.select("doc_id", "text").join(routes, "doc_id").select("doc_id", "text", "hubs").mapInArrow(
+    likely = with_likely(documents.select("doc_id", "text"), members.select(F.col("rep").alias("doc_id")).distinct())
+    return likely.where("likely").select("row.*").join(routes, "doc_id").select("doc_id", "text", "hubs").mapInArrow(
         run, "hub long, low int, high int, doc_id long, members binary")
 
 

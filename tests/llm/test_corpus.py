@@ -77,6 +77,18 @@ def test_a_group_of_near_copies_is_sent_in_proportion_to_its_size(spark, monkeyp
     assert len(sent) == 2 and sent[1] < 2.3 * sent[0]
 
 
+def test_texts_that_share_only_phrases_are_not_compared(spark, monkeypatch):
+    sent, links = [], near_copies._links
+    monkeypatch.setattr(near_copies, "_links", lambda sets, percent: sent.append(sets.count()) or links(sets, percent))
+    draw = random.Random(3)
+    phrases = [" ".join(f"p{k}w{j}" for j in range(8)) for k in range(40_000)]
+    rows = [(i, " ".join(draw.sample(phrases, 40))) for i in range(400)]
+    rows += [(400 + i, text + " end") for i, (_, text) in enumerate(rows[:20])]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i if i < 400 else i - 400 for i in range(420)}
+    assert 40 <= sum(sent) < 80
+
+
 def test_exact_copies_keep_the_longest_then_the_first(documents):
     groups = defaultdict(list)
     for i, text in enumerate(texts()):
