@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cadence.llm import hashing
 from cadence.llm.corpus import text_or_empty
 
-_GATHER = 32 << 20
+#: Keys that a task gathers before it sends them.
+_GATHER = 1 << 20
 _KEY_BITS = 31
 
 #: Hash of each key of some texts, the text's number among them, and whether others are looked up in it.
@@ -56,6 +57,38 @@ def joined(column: pa.ChunkedArray, kind: str = "<i8") -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def shared_keys(sent: pa.Table, common: int) -> tuple[pa.Array, pa.Array]:
+    """Buckets, and for each the keys of a segment that repeat and are looked up at least once.
+
+    Keys are sorted in place together with their buckets, as a segment has a key for every word.
+    """
+    rows = np.empty(sum(len(k.as_buffer()) // 4 for k in sent["keys"]), np.uint64)
+    at = 0
+    for keys, first, steps in zip(sent["keys"], sent["first"].to_pylist(), sent["steps"], strict=True):
+        keys, steps = np.frombuffer(keys.as_buffer(), "<u4"), np.frombuffer(steps.as_buffer(), "<i4")
+        part = rows[at:at + len(keys)]
+        part[:] = keys
+        part <<= np.uint64(32)
+        part |= (first + np.cumsum(steps, dtype=np.int64) - steps[0]).view(np.uint64)
+        at += len(keys)
+    rows.sort()  # by key, those looked up last, then bucket
+    key = (rows >> np.uint64(33)).astype(np.uint32)
+    same = key[1:] == key[:-1]
+    again = np.zeros(len(rows), bool)
+    again[1:] |= same
+    again[:-1] |= same
+    rows, key = rows[again], key[again]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))[:len(key)]
+    ends = np.append(first, len(key))[1:]
+    sizes = ends - first
+    wanted = np.repeat(rows[ends - 1] >> np.uint64(32) & np.uint64(1) == 1, sizes)
+    marked = (key << np.uint32(1) | np.repeat(sizes > common, sizes))[wanted]
+    bucket = (rows[wanted] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, (found,) = cut(bucket[order], marked[order].astype("<u4"))
+    return used, found
+
+
 def repeated(texts: DataFrame, segments: int, keys_of: Callable[[hashing.Texts], Keys], common: int = 1 << 62) -> DataFrame:
     """For each bucket of texts, by segment, its keys that occur twice or more, at least once among
     those that are looked up; to be read by :class:`Repeated`. Keys found more than ``common`` times
@@ -80,28 +113,15 @@ def repeated(texts: DataFrame, segments: int, keys_of: Callable[[hashing.Texts],
                 key, text, indexed = keys_of(chunk)
                 if len(key):
                     found.append((key, indexed, in_bucket[chunk.first + text]))
-                size += len(chunk.data)
-                if size >= _GATHER and found:
+                size += len(key)
+                if size >= _GATHER:
                     yield flush()
                     found, size = [], 0
         if found:
             yield flush()
 
     def probe(table: pa.Table) -> pa.Table:
-        keys, bucket = joined(table["keys"], "<u4"), []
-        for first, steps in zip(table["first"].to_pylist(), table["steps"].to_pylist(), strict=True):
-            steps = np.frombuffer(steps, "<i4")
-            bucket.append(first + np.cumsum(steps) - steps[0])
-        bucket = np.concatenate(bucket)
-        by = np.argsort(keys, kind="stable")
-        key, indexed = keys[by] >> 1, keys[by] & 1
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        sizes = np.diff(np.append(first, len(key)))
-        again = np.repeat((np.maximum.reduceat(indexed, first) > 0) & (sizes > 1), sizes)
-        marked = key[again] << np.uint32(1) | np.repeat(sizes > common, sizes)[again]
-        bucket = bucket[by][again]
-        order = np.argsort(bucket, kind="stable")
-        used, (found,) = cut(bucket[order], marked[order].astype("<u4"))
+        used, found = shared_keys(table, common)
         return pa.table({"bucket": used, "segment": pa.array(np.full(len(used), table["segment"][0].as_py())), "found": found})
 
     sent = texts.select("bucket", "text").mapInArrow(gather, "segment long, first long, keys binary, steps binary")

@@ -7,10 +7,14 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from cadence.llm import repeated_keys
 from cadence.llm.conversation_tree import conversation_tree
 from cadence.llm.lexical_search import lexical_search
 from cadence.llm.repeated_wording import repeated_wording
@@ -135,3 +139,30 @@ def test_conversation_tree_equals_sets_of_prefixes(spark, width):
 
 def test_conversation_tree_of_no_conversations(spark):
     assert conversation_tree(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_keys_that_repeat_are_found_in_little_memory():
+    draw = np.random.default_rng(3)
+
+    def sent(keys: int, values: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        key, bucket = draw.integers(0, values, keys).astype("<u4"), np.sort(draw.integers(0, 16, keys))
+        steps = np.diff(bucket, prepend=0).astype("<i4")
+        blobs = [pa.array([c.tobytes()], pa.binary()) for c in (key, steps)]
+        return key, bucket, pa.table({"first": [int(bucket[0])], "keys": blobs[0], "steps": blobs[1]})
+
+    (key, bucket, some), (other_key, other_bucket, others) = sent(300, 200), sent(200, 400)
+    key, bucket, expected = np.append(key, other_key), np.append(bucket, other_bucket), set()
+    for value in set((key >> 1).tolist()):
+        here = key >> 1 == value
+        if here.sum() > 1 and (key[here] & 1).any():
+            expected |= {(int(b), 2 * value + int(here.sum() > 4)) for b in bucket[here]}
+    used, found = repeated_keys.shared_keys(pa.concat_tables([some, others]), common=4)
+    assert {(b, int(k)) for b, keys in zip(used.to_pylist(), found.to_pylist(), strict=True) for k in np.frombuffer(keys, "<u4")} == expected
+
+    *_, many = sent(1 << 20, 1 << 32)
+    tracemalloc.start()
+    try:
+        repeated_keys.shared_keys(many, common=4)
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
