@@ -15,6 +15,7 @@ from cadence.llm.near_copies import near_copies
 from cadence.llm.packing import pack_documents
 from cadence.llm.quality import judge
 from cadence.llm.repeated_passages import repeated_passages
+from cadence.operators.membership import without
 from cadence.sources.tables import read_table, saved
 
 
@@ -25,12 +26,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for white space."""
-    return docs.join(exact_copies(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, exact_copies(docs).where("NOT kept").select("doc_id"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return docs.join(near_copies(docs).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, near_copies(docs).where("doc_id != component_id").select("doc_id"))
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
