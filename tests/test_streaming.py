@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -248,6 +249,29 @@ def test_copies_are_dropped_within_the_watermark(spark):
     assert _minutes(emitted) == [("a", 0, 5, 2), ("b", 100, 100, 1)]
 
 
+def _busy_user(spark, n: int):
+    """A stream of made-up plays: one user plays every second for ``n`` seconds, every tenth message
+    arrives twice, and another user closes the session."""
+    land = f"{_scratch()}/land"
+    sent = spark.range(n + 1, numPartitions=4).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.when(F.col("id") < n, "busy").otherwise("z").alias("user_id"),
+        (F.lit(T0) + F.col("id") * 1000 + F.when(F.col("id") < n, 0).otherwise(10 ** 8)).alias("ts_ms"),
+        *(F.lit("").alias(c) for c in ("artist_id", "artist_name", "track_id", "track_name")))
+    sent.unionByName(sent.where("offset % 10 = 0")).write.parquet(land)
+    return spark.readStream.schema(sent.schema).parquet(land)
+
+
+def test_a_long_session_with_tracks_closes_in_time(spark):
+    n, run = 300_000, _scratch()
+    closed = S.closed_sessions(_busy_user(spark, n), SessionSettings(), with_tracks=True, message_id=["partition", "offset"])
+    start = time.monotonic()
+    S.run_to_completion(closed, f"{run}/sessions", f"{run}/chk")
+    assert time.monotonic() - start < 40
+    found = spark.read.parquet(f"{run}/sessions").select(
+        "user_id", "start_ms", "end_ms", "track_count", F.size("tracks"), F.size(F.array_distinct("tracks.ts_ms")))
+    assert [tuple(r) for r in found.collect()] == [("busy", T0, T0 + (n - 1) * 1000, n, n, n)]
+
+
 def test_far_future_play_does_not_blow_up_the_audit(spark):
     """A made-up play stamped far in the future moves the watermark past everything; the
     audit stays a handful of rows per batch."""
