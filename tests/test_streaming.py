@@ -281,6 +281,15 @@ def test_a_long_session_closes_in_time(spark):
     assert [tuple(r) for r in spark.read.parquet(f"{run}/sessions").collect()] == [("busy", T0, T0 + (n - 1) * 1000, n)]
 
 
+def test_a_long_session_reaches_the_board_in_time(spark):
+    n, run = 300_000, _scratch()
+    closed = S.closed_sessions(_busy_user(spark, n), SessionSettings(), message_id=["partition", "offset"])
+    start = time.monotonic()
+    leaderboard.run_leaderboard(closed, f"{run}/board", f"{run}/chk")
+    assert time.monotonic() - start < 40
+    assert [tuple(r) for r in jobs.final_board(spark, f"{run}/board").collect()] == [(1, "busy", T0, T0 + (n - 1) * 1000, n)]
+
+
 def test_far_future_play_does_not_blow_up_the_audit(spark):
     """A made-up play stamped far in the future moves the watermark past everything; the
     audit stays a handful of rows per batch."""
