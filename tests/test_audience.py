@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 from itertools import permutations
@@ -30,6 +31,19 @@ def test_pairs_of_a_large_session_are_counted_in_parts(spark):
     assert got == expect
 
 
+def test_pairs_are_dealt_over_more_tasks_as_sessions_grow(spark, capsys):
+    dealt = []
+    for size in (30, 60):
+        plays = [("u", k * MINUTE, None, "Artist", None, f"t{k:02}") for k in range(size)]
+        found = heard_together(spark.createDataFrame(plays, PLAYS), part=7, task_rows=100)
+        first = [(t, rank, o) for t in range(size) for rank, o in enumerate([o for o in range(11) if o != t][:10], 1)]
+        assert sorted((int(r.track_name[1:]), r["rank"], int(r.other_track_name[1:])) for r in found.collect()) == first
+        capsys.readouterr()
+        found.explain()
+        dealt.append({int(n) for n in re.findall(r"hashpartitioning\(track#\d+L?, slice#\d+L?, (\d+)\)", capsys.readouterr().out)})
+    assert dealt == [{30 * 29 // 100 + 1}, {60 * 59 // 100 + 1}]
+
+
 def test_a_log_in_another_charset_comes_back(spark):
     # Made-up plays: one that fits the charset, one that does not, a line break and a time before 1970.
     plays = [("é", 0, "a", "Ünder\rground", None, "ÿ"), ("u", 1500, "", "日本 🎵", "t", "x"), ("v", 60_000, "", "a\nb", "t", "x"), ("w", None, "", "", "", ""),
